@@ -26,6 +26,7 @@ from promoledger.operators.coupon_reports import (
 from promoledger.operators.coupons import coupon_issuance, coupon_redemptions
 from promoledger.operators.points import point_spend, point_usage
 from promoledger.operators.reshape import align_calendar, pivot_sum, present_labels
+from promoledger.session import materialize
 from promoledger.sinks.report_cells import upsert_blocks, upsert_columns, upsert_rows
 from promoledger.sources.tables import Sources
 
@@ -57,13 +58,13 @@ def refresh_coupon_spend(
     redemptions = coupon_redemptions(
         src.issued_coupons, src.coupons, src.coupon_issues, window, coupon_ids, coupon_group_ids
     )
-    long = coupon_spend_long(redemptions, classifier)
+    long = materialize(coupon_spend_long(redemptions, classifier))
     labels = present_labels(long, "category")
     if not labels:
         return target
     wide = pivot_sum(long, "used_day", "category", "used_amount", labels, fill=0)
     aligned = align_calendar(spark, wide, "used_day", window.start, window.end)
-    return upsert_columns(target, sheet, aligned, "used_day", written_at)
+    return upsert_columns(target, sheet, aligned, "used_day", written_at, keys_unique=True)
 
 
 def refresh_coupon_usage(
@@ -81,7 +82,7 @@ def refresh_coupon_usage(
     issuance = coupon_issuance(
         src.issued_coupons, src.coupons, src.coupon_issues, window, coupon_ids, coupon_group_ids
     )
-    usage = coupon_usage(issuance, classifier)
+    usage = materialize(coupon_usage(issuance, classifier))
     labels = present_labels(usage, "category")
     if not labels:
         return target
@@ -97,7 +98,9 @@ def refresh_coupon_usage(
         ]
     )
     long = aligned.select("issued_day", F.explode(blocks).alias("b")).select("issued_day", "b.*")
-    return upsert_blocks(target, sheet, long, "issued_day", "category", USAGE_METRICS, written_at)
+    return upsert_blocks(
+        target, sheet, long, "issued_day", "category", USAGE_METRICS, written_at, keys_unique=True
+    )
 
 
 def refresh_signup_funnel(
@@ -109,10 +112,10 @@ def refresh_signup_funnel(
     written_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Signup funnel rows, written by whole rows for the reported days."""
-    rows = signup_conversion(src.users, src.purchases, window)
+    rows = materialize(signup_conversion(src.users, src.purchases, window))
     if _is_empty(rows):
         return target
-    return upsert_rows(target, sheet, rows, "cohort_day", written_at)
+    return upsert_rows(target, sheet, rows, "cohort_day", written_at, keys_unique=True)
 
 
 def refresh_repeat_funnel(
@@ -125,10 +128,10 @@ def refresh_repeat_funnel(
     written_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Repeat-order funnel rows for order number ``n``, written by whole rows."""
-    rows = repeat_conversion(src.purchases, n, window)
+    rows = materialize(repeat_conversion(src.purchases, n, window))
     if _is_empty(rows):
         return target
-    return upsert_rows(target, sheet, rows, "cohort_day", written_at)
+    return upsert_rows(target, sheet, rows, "cohort_day", written_at, keys_unique=True)
 
 
 def refresh_point_campaign(
@@ -141,16 +144,16 @@ def refresh_point_campaign(
     written_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Daily campaign spend (``used_amount``), then grant usage (``grant_*``) per grant day."""
-    spend = point_spend(src.point_uses, src.point_grants, spend_window)
+    spend = materialize(point_spend(src.point_uses, src.point_grants, spend_window))
     out = target
     if not _is_empty(spend):
         aligned = align_calendar(spark, spend, "used_day", spend_window.start, spend_window.end)
-        out = upsert_columns(out, sheet, aligned, "used_day", written_at)
-    usage = point_usage(src.point_uses, src.point_grants, grant_window)
+        out = upsert_columns(out, sheet, aligned, "used_day", written_at, keys_unique=True)
+    usage = materialize(point_usage(src.point_uses, src.point_grants, grant_window))
     if not _is_empty(usage):
         renamed = usage.select(
             "granted_day", *[F.col(k).alias(v) for k, v in GRANT_HEADERS.items()]
         )
         aligned = align_calendar(spark, renamed, "granted_day", grant_window.start, grant_window.end)
-        out = upsert_columns(out, sheet, aligned, "granted_day", written_at)
+        out = upsert_columns(out, sheet, aligned, "granted_day", written_at, keys_unique=True)
     return out

@@ -67,3 +67,13 @@ def ship_library_by_value() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(promoledger)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
+
+    The rows go to the reliable checkpoint folder (``spark.checkpoint.dir``),
+    so later actions read them back instead of recomputing the plan, and a
+    lost executor does not force a recomputation from the sources.
+    """
+    return df.checkpoint(eager=True)
