@@ -99,6 +99,15 @@ def coupon_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return coupon_reports.coupon_spend(coupon_redemption_rows(spark, source_dir))
 
 
+def coupon_spend_welcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coupon spend matrix of the welcome and repeat-order coupons, selected by coupon id."""
+    s = _src(spark, source_dir)
+    rows = coupons.coupon_redemptions(
+        s.issued_coupons, s.coupons, s.coupon_issues, COUPON_WINDOW, coupon_ids=WELCOME_COUPONS
+    )
+    return coupon_reports.coupon_spend(rows)
+
+
 def coupon_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Usage counts and rates per issue day and category, long form."""
     return coupon_reports.coupon_usage(coupon_issuance_rows(spark, source_dir))
