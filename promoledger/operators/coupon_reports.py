@@ -147,9 +147,11 @@ def coupon_usage_exact_users(
         groups = broadcast_if_small(groups, GROUP_ROWS_BROADCAST_MAX)
         cond = [rows[k].eqNullSafe(groups[f"g_{k}"]) for k in keys]
         labelled = rows.join(groups, cond, "inner").drop(*[f"g_{k}" for k in keys])
-    counts = labelled.groupBy("issued_day", "category").agg(
-        F.count_distinct("user_id").alias("issued_users"),
-        F.count_distinct(F.when(F.col("status") == USED, F.col("user_id"))).alias("used_users"),
+    per_user = labelled.where(F.col("user_id").isNotNull()).groupBy("issued_day", "category", "user_id").agg(
+        F.max(F.when(F.col("status") == USED, 1).otherwise(0)).alias("used")
+    )
+    counts = per_user.groupBy("issued_day", "category").agg(
+        F.count(F.lit(1)).alias("issued_users"), F.sum("used").cast("bigint").alias("used_users")
     )
     return counts.withColumn("user_usage_rate", rounded_ratio("used_users", "issued_users"))
 

@@ -174,21 +174,40 @@ def coupon_redemptions(
     )
 
 
-def issuance_measures() -> list[Column]:
-    """The eight per-group issuance measures over contribution rows."""
+def _issuance_per_user(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """First level: one row per (keys, user) with that holder's partial measures.
+
+    Distinct users then become plain counts of these rows, so the report
+    needs no ``Expand`` of the detail rows for its two distinct counts; a
+    coupon that holds a third of all rows is spread over its holders.
+    """
     status = F.col("status")
     used = status == USED
-    return [
+
+    def count_when(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return rows.groupBy(*keys, "user_id").agg(
         F.count("issued_id").alias("issued_count"),
-        F.count_distinct("user_id").alias("issued_users"),
-        F.sum(F.when(status == AVAILABLE, 1).otherwise(0)).cast("bigint").alias("available_count"),
-        F.sum(F.when(used, 1).otherwise(0)).cast("bigint").alias("used_count"),
-        F.count_distinct(F.when(used, F.col("user_id"))).alias("used_users"),
-        F.sum(F.when(status == EXPIRED, 1).otherwise(0)).cast("bigint").alias("expired_count"),
-        F.sum(F.when(~status.isin(AVAILABLE, USED, EXPIRED), 1).otherwise(0))
-        .cast("bigint")
-        .alias("other_count"),
+        count_when(status == AVAILABLE).alias("available_count"),
+        count_when(used).alias("used_count"),
+        count_when(status == EXPIRED).alias("expired_count"),
+        count_when(~status.isin(AVAILABLE, USED, EXPIRED)).alias("other_count"),
         F.sum(F.when(used, F.col("benefit")).otherwise(F.lit(0))).alias("used_amount"),
+    )
+
+
+def issuance_measures_from_users() -> list[Column]:
+    """Second level: the eight per-group measures from per-user partial rows."""
+    return [
+        F.sum("issued_count").cast("bigint").alias("issued_count"),
+        F.count("user_id").alias("issued_users"),
+        F.sum("available_count").cast("bigint").alias("available_count"),
+        F.sum("used_count").cast("bigint").alias("used_count"),
+        F.count_if(F.col("user_id").isNotNull() & (F.col("used_count") > 0)).alias("used_users"),
+        F.sum("expired_count").cast("bigint").alias("expired_count"),
+        F.sum("other_count").cast("bigint").alias("other_count"),
+        F.sum("used_amount").alias("used_amount"),
     ]
 
 
@@ -216,7 +235,7 @@ def coupon_issuance(
         issued, catalog, history, window, coupon_ids, coupon_group_ids
     ).withColumn(dim_name, dim)
     keys = ["issued_day", dim_name, "min_order_amount", "benefit", "issue_kind"]
-    return rows.groupBy(*keys).agg(*issuance_measures())
+    return _issuance_per_user(rows, keys).groupBy(*keys).agg(*issuance_measures_from_users())
 
 
 def distinct_holders_per_day(issued: DataFrame, only_used: bool = False) -> DataFrame:

@@ -57,11 +57,9 @@ def daily_growth_summary(
     )
     orders = (
         in_window(valid_order_rows(purchases), "created_at", window)
+        .dropDuplicates(["order_id"])
         .groupBy(day_of("created_at"))
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("user_id").alias("buyers"),
-        )
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("buyers"))
     )
     firsts = (
         in_window(first_valid_order(purchases), "first_order_at", window)
