@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoledger.functions.business_time import BusinessWindow, business_day, in_window
-from promoledger.session import broadcast_if_small
+from promoledger.session import broadcast_if_small, materialize
 
 # Buyers with more valid orders than this are numbered in several chunks.
 DEFAULT_HOT_ROWS = 2_000_000
@@ -103,21 +103,25 @@ def nth_order(purchases: DataFrame, n: int, window: BusinessWindow) -> DataFrame
 
 
 def _hot_user_splits(valid: DataFrame, hot_rows: int) -> DataFrame | None:
-    """Quantile split points of buyers with more than ``hot_rows`` orders, or None."""
+    """Quantile split points of buyers with more than ``hot_rows`` orders, or None.
+
+    Both intermediate tables are bounded (at most ``rows / hot_rows`` buyers,
+    each with fewer than ``max_rows / hot_rows`` split points) and are
+    materialized once, so the main plan does not recompute them.
+    """
     counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    hot = counts.where(F.col("n") > hot_rows)
+    hot = materialize(counts.where(F.col("n") > hot_rows))
     top = hot.agg(F.max("n")).first()[0]
     if top is None:
         return None
     chunks = max(2, math.ceil(top / hot_rows))
     fractions = [i / chunks for i in range(1, chunks)]
-    hot_ids = hot.select("user_id")
     splits = (
-        valid.join(F.broadcast(hot_ids), "user_id", "left_semi")
+        valid.join(broadcast_if_small(hot.select("user_id"), SPLITS_BROADCAST_MAX_ROWS), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.percentile_approx("created_at", fractions, 10_000).alias("splits"))
     )
-    return splits
+    return materialize(splits)
 
 
 def sequence_orders(purchases: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:

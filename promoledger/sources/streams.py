@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from promoledger.session import is_file
 from promoledger.sources.schemas import SCHEMAS
 from promoledger.sources.tables import table_path
 
@@ -21,12 +20,11 @@ def read_table_stream(
     A table stored as one file is streamed from its folder through a file
     name filter, because the file source watches folders.
     """
-    path = table_path(source_dir, name)
+    path = table_path(spark, source_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, file_name = os.path.split(path)
+    if is_file(spark, path):
+        folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)

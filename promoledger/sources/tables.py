@@ -8,13 +8,13 @@ numbers in a report.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promoledger.session import path_exists
 from promoledger.sources.schemas import ID_COLUMNS, SCHEMAS, SOURCE_TABLES
 
 
@@ -22,14 +22,12 @@ class SchemaMismatch(ValueError):
     """A stored table does not have its declared columns and types."""
 
 
-def table_path(source_dir: str, name: str) -> str:
-    """Location of table ``name`` below ``source_dir`` (a file or a folder)."""
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of table ``name`` below ``source_dir``: ``name.parquet`` (a file or
+    folder) when it exists, else the folder ``name``."""
     base = source_dir.rstrip("/")
     single = f"{base}/{name}.parquet"
-    if "://" in base and not base.startswith("file:"):
-        return single
-    local = single[len("file:"):] if single.startswith("file:") else single
-    if os.path.exists(local):
+    if path_exists(spark, single):
         return single
     return f"{base}/{name}"
 
@@ -63,7 +61,7 @@ def load_table(
     pruning and filter pushdown act on the Parquet scan directly.
     """
     declared = schema or SCHEMAS[name]
-    df = spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.parquet(table_path(spark, source_dir, name))
     check_schema(name, df.schema, declared)
     return df.select(*[F.col(f.name) for f in declared.fields])
 
