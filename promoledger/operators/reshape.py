@@ -92,13 +92,14 @@ def align_calendar(
 ) -> DataFrame:
     """One row per calendar day of ``[start, end]``; days without data get 0.
 
-    The calendar is bounded by the window length, so the join never grows
-    with the data.
+    Both sides hold at most one row per day of the window, so the join never
+    grows with the data; adaptive execution broadcasts whichever side its
+    run-time size allows.
     """
     measures = [c for c in df.columns if c != day] if measures is None else list(measures)
     days = calendar(spark, start, end, day)
     types = dict(df.dtypes)
-    joined = days.join(F.broadcast(df.select(day, *measures)), day, "left")
+    joined = days.join(df.select(day, *measures), day, "left")
     return joined.select(
         day, *[F.coalesce(F.col(m), F.lit(0).cast(types[m])).alias(m) for m in measures]
     ).orderBy(day)

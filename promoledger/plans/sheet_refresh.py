@@ -143,17 +143,17 @@ def refresh_point_campaign(
     grant_window: BusinessWindow,
     written_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Daily campaign spend (``used_amount``), then grant usage (``grant_*``) per grant day."""
-    spend = materialize(point_spend(src.point_uses, src.point_grants, spend_window))
-    out = target
-    if not _is_empty(spend):
-        aligned = align_calendar(spark, spend, "used_day", spend_window.start, spend_window.end)
-        out = upsert_columns(out, sheet, aligned, "used_day", written_at, keys_unique=True)
-    usage = materialize(point_usage(src.point_uses, src.point_grants, grant_window))
-    if not _is_empty(usage):
-        renamed = usage.select(
-            "granted_day", *[F.col(k).alias(v) for k, v in GRANT_HEADERS.items()]
-        )
-        aligned = align_calendar(spark, renamed, "granted_day", grant_window.start, grant_window.end)
-        out = upsert_columns(out, sheet, aligned, "granted_day", written_at, keys_unique=True)
-    return out
+    """Daily campaign spend (``used_amount``), then grant usage (``grant_*``) per grant day.
+
+    Both parts are aligned to their window's calendar, so every day of each
+    window is written, with 0 on days without spend or grants.
+    """
+    spend = point_spend(src.point_uses, src.point_grants, spend_window)
+    aligned = materialize(align_calendar(spark, spend, "used_day", spend_window.start, spend_window.end))
+    out = upsert_columns(target, sheet, aligned, "used_day", written_at, keys_unique=True)
+    usage = point_usage(src.point_uses, src.point_grants, grant_window)
+    renamed = usage.select("granted_day", *[F.col(k).alias(v) for k, v in GRANT_HEADERS.items()])
+    aligned = materialize(
+        align_calendar(spark, renamed, "granted_day", grant_window.start, grant_window.end)
+    )
+    return upsert_columns(out, sheet, aligned, "granted_day", written_at, keys_unique=True)

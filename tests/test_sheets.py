@@ -143,3 +143,98 @@ def test_metric_runner_records_failures_and_goes_on(spark, odd):
     assert out["revenue_daily"] == "failed"
     assert out["coupon_usage_none"] == "ok"
     assert out["signup_funnel"] == "ok"
+
+
+def _expected_cells(old, sheet, updates):
+    out = dict(old)
+    for key, value in updates.items():
+        out[(sheet,) + key] = value
+    return out
+
+
+def _window_days(start, n):
+    return [start + dt.timedelta(days=i) for i in range(n)]
+
+
+def test_spend_and_usage_refresh_equal_a_brute_force_rewrite(spark, sf001):
+    from oracle_compare import duckdb_over, duckdb_rows
+    from promoledger.plans.oracles import oracle_queries
+
+    con = duckdb_over(sf001)
+    sql = oracle_queries()
+    old = as_dict(Sources(spark, sf001).report_cells)
+    days = _window_days(D(2024, 3, 4), 14)
+
+    spend = {r[0]: r[1:] for r in duckdb_rows(con, sql["coupon_spend"])[1]}
+    labels = ["basic", "premium", "reissue"]
+    present = [c for i, c in enumerate(labels) if any(v[i] for v in spend.values())] or labels
+    headers = {k[3] for k in old if k[0] == "coupon_spend" and k[2] is None}
+    updates = {}
+    for d in days:
+        for i, c in enumerate(labels):
+            if c in present and c in headers:
+                updates[(d, None, c)] = float(spend[d][i]) if d in spend else 0.0
+    assert as_dict(jobs.coupon_spend_sheet_refresh(spark, sf001)) == _expected_cells(old, "coupon_spend", updates)
+
+    usage_cols, usage = duckdb_rows(con, sql["coupon_usage"])
+    by_key = {(r[0], r[1]): dict(zip(usage_cols, r)) for r in usage}
+    blocks = {k[2] for k in old if k[0] == "coupon_usage" and k[2] is not None}
+    cats = sorted({r[1] for r in usage} & blocks)
+    metrics = ["issued_count", "available_count", "used_count", "user_usage_rate", "usage_rate"]
+    updates = {}
+    for d in days:
+        for c in cats:
+            row = by_key.get((d, c))
+            for m in metrics:
+                updates[(d, c, m)] = float(row[m]) if row else 0.0
+    assert as_dict(jobs.coupon_usage_sheet_refresh(spark, sf001)) == _expected_cells(old, "coupon_usage", updates)
+
+
+def test_campaign_refresh_writes_both_windows(spark, sf001):
+    from oracle_compare import duckdb_over, duckdb_rows
+    from promoledger.plans.oracles import oracle_queries
+
+    con = duckdb_over(sf001)
+    sql = oracle_queries()
+    old = as_dict(Sources(spark, sf001).report_cells)
+    updates = {}
+    for d, amount in duckdb_rows(con, sql["align_calendar"])[1]:
+        updates[(d, None, "used_amount")] = float(amount)
+    usage = {r[0]: r[1:] for r in duckdb_rows(con, sql["point_usage"])[1]}
+    names = ["grant_granted_count", "grant_used_count", "grant_used_amount", "grant_usage_rate"]
+    for d in _window_days(D(2024, 2, 19), 14):
+        for i, h in enumerate(names):
+            updates[(d, None, h)] = float(usage[d][i]) if d in usage else 0.0
+    assert as_dict(jobs.point_campaign_sheet_refresh(spark, sf001)) == _expected_cells(old, "point_campaign", updates)
+
+
+def test_block_row_and_funnel_jobs_equal_a_brute_force_rewrite(spark, sf001):
+    from oracle_compare import duckdb_over, duckdb_rows
+    from promoledger.plans.oracles import oracle_queries
+
+    con = duckdb_over(sf001)
+    old = as_dict(Sources(spark, sf001).report_cells)
+    usage_sql = oracle_queries()["coupon_usage"].replace("2024-03-03 15:00:00", "2024-03-07 15:00:00").replace(
+        "2024-03-17 15:00:00", "2024-03-21 15:00:00"
+    )
+    cols, usage = duckdb_rows(con, usage_sql)
+    blocks = {k[2] for k in old if k[0] == "coupon_usage" and k[2] is not None}
+    metrics = ["issued_count", "available_count", "used_count", "user_usage_rate", "usage_rate"]
+    updates = {}
+    for r in usage:
+        row = dict(zip(cols, r))
+        if row["category"] in blocks:
+            for m in metrics:
+                updates[(row["issued_day"], row["category"], m)] = float(row[m])
+    assert as_dict(jobs.upsert_blocks_job(spark, sf001)) == _expected_cells(old, "coupon_usage", updates)
+
+    funnel_sql = oracle_queries()["repeat_conversion"]
+    for n, sheet, job in [(2, "repeat_funnel_n2", jobs.repeat_funnel_sheet_refresh), (3, "repeat_funnel_n3", jobs.upsert_rows_job)]:
+        cols, rows = duckdb_rows(con, funnel_sql.replace("order_rank = 2", f"order_rank = {n}"))
+        updates = {}
+        for r in rows:
+            row = dict(zip(cols, r))
+            for h in ("cohort_size", "within_4d", "within_7d", "within_10d", "within_14d"):
+                updates[(row["cohort_day"], None, h)] = float(row[h])
+        assert updates
+        assert as_dict(job(spark, sf001)) == _expected_cells(old, sheet, updates), sheet
