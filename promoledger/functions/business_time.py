@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_UTC_OFFSET_HOURS = 9
 
-DayLike = "str | dt.date"
-
 
 def parse_day(day) -> dt.date:
     """Accept a ``YYYY-MM-DD`` string or a date."""

@@ -176,3 +176,13 @@ def repeat_conversion_ladder(
         F.count(F.lit(1)).alias("cohort_size"), *horizon_columns(F.col("gap_days"), horizons)
     )
     return _drop_empty(out, horizons, keep_empty_cohorts)
+
+
+def conversion_rates(funnel: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """A funnel's counts as shares of the cohort, rounded half to even at three decimals."""
+    from promoledger.functions.ratios import rounded_ratio
+
+    return funnel.select(
+        "*",
+        *[rounded_ratio(f"within_{k}d", "cohort_size").alias(f"rate_{k}d") for k in horizons],
+    )

@@ -28,7 +28,6 @@ from promoledger.operators.classify import (
 from promoledger.operators.coupons import (
     USED,
     coupon_issuance,
-    coupon_redemptions,
     issuance_contributions,
 )
 from promoledger.operators.reshape import pivot_metrics, pivot_sum, present_labels
@@ -154,12 +153,3 @@ def coupon_usage_exact_users(
         F.count(F.lit(1)).alias("issued_users"), F.sum("used").cast("bigint").alias("used_users")
     )
     return counts.withColumn("user_usage_rate", rounded_ratio("used_users", "issued_users"))
-
-
-def redemptions_and_spend(
-    issued, catalog, history, window, coupon_ids=None, coupon_group_ids=None,
-    classifier: Classifier = COUPON_CATEGORY_RULES,
-):
-    """Convenience: the redemption rows and the spend matrix built from them."""
-    r = coupon_redemptions(issued, catalog, history, window, coupon_ids, coupon_group_ids)
-    return r, coupon_spend(r, classifier)

@@ -211,9 +211,6 @@ def issuance_measures_from_users() -> list[Column]:
     ]
 
 
-ISSUANCE_KEYS = ("issued_day", "min_order_amount", "benefit", "issue_kind")
-
-
 def coupon_issuance(
     issued: DataFrame,
     catalog: DataFrame,

@@ -322,6 +322,11 @@ def signup_conversion_all_cohorts(spark: SparkSession, source_dir: str) -> DataF
     return cohorts.signup_conversion(s.users, s.purchases, SIGNUP_WINDOW, keep_empty_cohorts=True)
 
 
+def signup_conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signup funnel of every cohort day in the window with conversion shares per horizon."""
+    return cohorts.conversion_rates(signup_conversion_all_cohorts(spark, source_dir), cohorts.SIGNUP_HORIZONS)
+
+
 def horizon_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Signup conversion for every signup day in the data."""
     s = _src(spark, source_dir)
@@ -358,6 +363,11 @@ def repeat_conversion_all_cohorts(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def repeat_conversion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Second-order funnel of every cohort day with reorder shares per horizon."""
+    return cohorts.conversion_rates(repeat_conversion_all_cohorts(spark, source_dir), cohorts.REPEAT_HORIZONS)
+
+
 def merge_horizons(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-to-second order funnel, cohorts without a 4-day conversion left out."""
     return cohorts.repeat_conversion(_src(spark, source_dir).purchases, 1, ORDER_WINDOW)

@@ -1,5 +1,8 @@
 """Small hand-built cases for the report rules (bounds, history rows, users, rounding, funnels, points)."""
 
+# The accounts, orders, coupons, grants and sheet cells built in this module are
+# made up for the tests.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

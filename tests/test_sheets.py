@@ -1,5 +1,8 @@
 """Key-based sheet updates, the report store, the metric runner and the backfill."""
 
+# The accounts, orders, coupons, grants and sheet cells built in this module are
+# made up for the tests.
+
 import datetime as dt
 import logging
 

@@ -1,5 +1,8 @@
 """Strict source loading and the approximate distinct counts."""
 
+# The accounts, orders, coupons, grants and sheet cells built in this module are
+# made up for the tests.
+
 import os
 import tempfile
 
