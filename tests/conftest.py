@@ -11,11 +11,7 @@ HERE = os.path.dirname(os.path.abspath(__file__))
 if HERE not in sys.path:
     sys.path.insert(0, HERE)
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
+from oracle_compare import data_dir  # the data folders come from TEST_DATA_DIR
 
 
 @pytest.fixture(scope="session")

@@ -84,3 +84,8 @@ def diff(expected: list[tuple], actual: list[tuple], ordered: bool = False) -> s
         f"expected {len(expected)} rows, got {len(actual)}; "
         f"missing {len(missing)} e.g. {missing[:3]}; unexpected {len(extra)} e.g. {extra[:3]}"
     )
+
+
+def data_dir(name: str) -> str:
+    """A test-data folder (sf0.001, sf0.01, sf0.1, odd) below ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle_compare import data_dir
 from oracle_compare import diff, spark_rows
 from promoledger.operators import cohorts, orders
 from promoledger.operators.classify import PythonClassifier, classify_rows

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle_compare import diff, duckdb_over, duckdb_rows, spark_rows
-from conftest import data_dir
+from oracle_compare import data_dir
 from promoledger.plans import jobs
 from promoledger.plans.oracles import oracle_queries
 

@@ -8,7 +8,7 @@ import logging
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle_compare import data_dir
 from promoledger.plans import jobs, metric_runs
 from promoledger.session import new_work_dir
 from promoledger.sinks.report_cells import ReportStore, upsert_blocks, upsert_columns, upsert_rows

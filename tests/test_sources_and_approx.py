@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle_compare import data_dir
 from oracle_compare import diff, duckdb_over, duckdb_rows, spark_rows
 from promoledger.plans import jobs
 from promoledger.plans.oracles import oracle_queries

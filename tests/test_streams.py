@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle_compare import data_dir
 from oracle_compare import diff, duckdb_over, duckdb_rows, spark_rows
 from promoledger.plans.oracles import oracle_queries
 from promoledger.session import new_work_dir
