@@ -21,7 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promoledger.functions.business_time import BusinessWindow, business_day, in_window
-from promoledger.operators.orders import first_valid_order, order_times_per_user
+from promoledger.operators.orders import (
+    first_valid_order,
+    only_these_users,
+    order_times_per_user,
+    window_buyers,
+)
 
 SIGNUP_HORIZONS = (4, 7, 10)
 REPEAT_HORIZONS = (4, 7, 10, 14)
@@ -60,11 +65,17 @@ def join_first_order(
     level: int | None = ORDINARY_LEVEL,
     offset_hours: int = 9,
 ) -> DataFrame:
-    """Cohort users with the day of their first valid order (null when none)."""
-    first = first_valid_order(purchases).select(
+    """Cohort users with the day of their first valid order (null when none).
+
+    For a window, only the cohort's own orders are aggregated (see
+    :func:`only_these_users`); over the whole table every buyer is.
+    """
+    cohort = signup_cohort(users, window, level, offset_hours)
+    history = purchases if window is None else only_these_users(purchases, cohort)
+    first = first_valid_order(history).select(
         "user_id", business_day("first_order_at", offset_hours).alias("first_order_day")
     )
-    return signup_cohort(users, window, level, offset_hours).join(first, "user_id", "left")
+    return cohort.join(first, "user_id", "left")
 
 
 def signup_gaps(
@@ -154,7 +165,8 @@ def repeat_conversion(
     """Per day of the n-th valid order: cohort size and next orders within each horizon."""
     if n < 1:
         raise ValueError("n counts orders from 1")
-    rows = _repeat_rows(order_times_per_user(purchases, n + 1), [n], window)
+    history = only_these_users(purchases, window_buyers(purchases, window))
+    rows = _repeat_rows(order_times_per_user(history, n + 1), [n], window)
     out = rows.groupBy("cohort_day").agg(
         F.count(F.lit(1)).alias("cohort_size"), *horizon_columns(F.col("gap_days"), horizons)
     )
@@ -170,7 +182,8 @@ def repeat_conversion_ladder(
 ) -> DataFrame:
     """Repeat funnels for several order numbers from one ranking pass."""
     ns = sorted(set(ns))
-    per_user = order_times_per_user(purchases, max(ns) + 1)
+    history = only_these_users(purchases, window_buyers(purchases, window))
+    per_user = order_times_per_user(history, max(ns) + 1)
     rows = _repeat_rows(per_user, ns, window)
     out = rows.groupBy("n", "cohort_day").agg(
         F.count(F.lit(1)).alias("cohort_size"), *horizon_columns(F.col("gap_days"), horizons)

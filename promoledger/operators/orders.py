@@ -29,6 +29,8 @@ from promoledger.session import broadcast_if_small, materialize
 
 # Buyers with more valid orders than this are numbered in several chunks.
 DEFAULT_HOT_ROWS = 2_000_000
+# A set of buyers up to this size is broadcast to pre-filter order history.
+BUYER_FILTER_MAX_ROWS = 2_000_000
 # A hot-buyer split table above this many rows is joined without a broadcast hint.
 SPLITS_BROADCAST_MAX_ROWS = 100_000
 
@@ -64,6 +66,28 @@ def active_users(purchases: DataFrame, window: BusinessWindow) -> DataFrame:
     return in_window(valid_order_rows(purchases), "created_at", window).select("user_id").distinct()
 
 
+def only_these_users(
+    purchases: DataFrame, users: DataFrame, max_rows: int = BUYER_FILTER_MAX_ROWS
+) -> DataFrame:
+    """Purchases of the given users, when that user set is provably small.
+
+    Per-buyer work over the whole history (ranking, first orders) only needs
+    the buyers a report can return.  The set is computed once, capped at
+    ``max_rows + 1`` rows; when it fits, it is broadcast and filters the
+    order scan map-side, before any sort or shuffle.  Otherwise the whole
+    history is used, which gives the same result at a higher cost.
+    """
+    ids = materialize(users.select("user_id").distinct().limit(max_rows + 1))
+    if ids.count() > max_rows:
+        return purchases
+    return purchases.join(F.broadcast(ids), "user_id", "left_semi")
+
+
+def window_buyers(purchases: DataFrame, window: BusinessWindow) -> DataFrame:
+    """Distinct buyers with a valid order in the window (scan pruned by the window)."""
+    return in_window(valid_order_rows(purchases), "created_at", window).select("user_id")
+
+
 def approx_buyers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers with a valid order per business day."""
     return valid_order_rows(purchases).groupBy(business_day("created_at").alias("order_day")).agg(
@@ -93,7 +117,7 @@ def order_times_per_user(purchases: DataFrame, k: int) -> DataFrame:
 
 def nth_order(purchases: DataFrame, n: int, window: BusinessWindow) -> DataFrame:
     """Buyers whose n-th valid order falls in the window: user_id, order_id, cohort_day."""
-    per_user = order_times_per_user(purchases, n)
+    per_user = order_times_per_user(only_these_users(purchases, window_buyers(purchases, window)), n)
     at = F.col(f"order_{n}_at")
     return per_user.where(window.contains(at)).select(
         "user_id",

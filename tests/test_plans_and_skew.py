@@ -110,3 +110,22 @@ def test_spend_total_equals_non_outlier_redemptions(spark, sf001):
     spend = jobs.coupon_spend(spark, sf001).agg(F.sum(F.col("basic") + F.col("premium") + F.col("reissue"))).first()[0]
     red = jobs.drop_outliers(spark, sf001).agg(F.sum("used_amount")).first()[0]
     assert spend == red
+
+
+def test_funnels_rank_only_the_window_buyers(spark, sf001):
+    text = plan(jobs.repeat_conversion(spark, sf001))
+    assert "BroadcastHashJoin LeftSemi" in text
+    assert text.index("BroadcastHashJoin LeftSemi") > text.index("WindowGroupLimit")
+
+
+def test_buyer_filter_falls_back_to_whole_history_beyond_its_bound(spark, sf001):
+    purchases = Sources(spark, sf001).purchases
+    buyers = orders.window_buyers(purchases, jobs.ORDER_WINDOW)
+    assert orders.only_these_users(purchases, buyers, max_rows=1) is purchases
+    kept = orders.only_these_users(purchases, buyers)
+    extra = kept.join(buyers.distinct(), "user_id", "left_anti").count()
+    missing = purchases.join(buyers.distinct(), "user_id", "left_semi").exceptAll(kept).count()
+    assert (extra, missing) == (0, 0)
+    full = cohorts._repeat_rows(orders.order_times_per_user(purchases, 3), [2], jobs.ORDER_WINDOW)
+    reduced = cohorts._repeat_rows(orders.order_times_per_user(kept, 3), [2], jobs.ORDER_WINDOW)
+    assert diff(spark_rows(full)[1], spark_rows(reduced)[1]) is None
