@@ -87,3 +87,10 @@ def materialize(df: DataFrame) -> DataFrame:
     lost executor does not force a recomputation from the sources.
     """
     return df.checkpoint(eager=True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (never caller paths)."""
+    hpath, fs = _hadoop_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
