@@ -40,6 +40,20 @@ ISSUANCE_MEASURES = (
 )
 
 
+def distinct_coupons(issued: DataFrame, *columns: str) -> DataFrame:
+    """One row per issued coupon, keeping only ``columns`` (which must include ``issued_id``).
+
+    Rows sharing ``issued_id`` are stored copies, so a ``distinct`` over the
+    projection removes them with a hash aggregate over just these columns.
+    Use it where coupons are only aggregated afterwards; before a join on
+    ``issued_id`` the key-based ``dropDuplicates`` leaves the rows
+    partitioned and sorted for that join.
+    """
+    if "issued_id" not in columns:
+        raise ValueError("distinct coupons need issued_id among the columns")
+    return issued.select(*columns).distinct()
+
+
 def _ids(values: Iterable | None) -> list | None:
     return None if values is None else list(values)
 
@@ -259,7 +273,7 @@ def approx_holders_per_day(issued: DataFrame, rsd: float = 0.01) -> DataFrame:
 def status_breakdown(issued: DataFrame) -> DataFrame:
     """Per issue day: coupons by current status, a catch-all bucket and used value."""
     status = F.col("status")
-    one = issued.dropDuplicates(["issued_id"])
+    one = distinct_coupons(issued, "issued_id", "issued_at", "status", "benefit")
     return one.groupBy(business_day("issued_at").alias("issued_day")).agg(
         F.count(F.lit(1)).alias("issued_count"),
         F.count_if(status == AVAILABLE).alias("available_count"),

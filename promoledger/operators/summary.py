@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoledger.functions.business_time import BusinessWindow, business_day, calendar, in_window
-from promoledger.operators.coupons import USED
+from promoledger.operators.coupons import USED, distinct_coupons
 from promoledger.operators.orders import first_valid_order, valid_order_rows
 from promoledger.operators.points import CAMPAIGN_STATUS
 
@@ -71,8 +71,11 @@ def daily_growth_summary(
         .groupBy(day_of("issued_at"))
         .agg(F.count_distinct("issued_id").alias("n"))
     )
-    redeemed = in_window(issued.where(F.col("status") == USED), "used_at", window).dropDuplicates(
-        ["issued_id"]
+    redeemed = distinct_coupons(
+        in_window(issued.where(F.col("status") == USED), "used_at", window),
+        "issued_id",
+        "used_at",
+        "benefit",
     )
     used_days = redeemed.groupBy(day_of("used_at")).agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("benefit"), F.lit(0)).alias("v")

@@ -248,7 +248,7 @@ def status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rounded_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of issued coupons now used, per issue day, rounded half to even."""
-    one = _src(spark, source_dir).issued_coupons.dropDuplicates(["issued_id"])
+    one = coupons.distinct_coupons(_src(spark, source_dir).issued_coupons, "issued_id", "issued_at", "status")
     daily_counts = one.groupBy(business_day("issued_at").alias("issued_day")).agg(
         F.count(F.lit(1)).alias("issued_count"),
         F.count_if(F.col("status") == coupons.USED).alias("used_count"),
