@@ -194,3 +194,33 @@ def test_classifier_sees_measures_and_labels_in_order(spark):
     )
     got = [r["category"] for r in classify_rows(df, COUPON_CATEGORY_RULES).collect()]
     assert got == ["outlier", "reissue", "premium", "basic", "basic"]
+
+
+def test_rounded_ratio_agrees_with_half_even_rounding(spark):
+    import random
+
+    from promoledger.functions.ratios import rounded_ratio
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(0, 5000), rng.randint(1, 5000)) for _ in range(3000)]
+    pairs += [(1, 16), (203, 400), (5, 8), (1, 8000), (0, 1)]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = df.select("a", "b", rounded_ratio("a", "b").alias("r")).collect()
+    for row in got:
+        assert row["r"] == round(row["a"] / row["b"] * 1000) / 1000, (row["a"], row["b"])
+
+
+def test_caller_dimension_replaces_the_coupon_id(spark):
+    issued = frame(
+        spark,
+        "issued_coupons",
+        [issued_row(i, 1 + i % 2, i, 1000, "USED", T(2024, 1, 10), T(2024, 1, 10)) for i in range(6)],
+    )
+    hist = history(spark, [(i, "AUTO") for i in range(6)])
+    cat = catalog(spark, ((1, "same", 7), (2, "same", 7)))
+    out = coupons.coupon_redemptions(
+        issued, cat, hist, DAY10, coupon_group_ids=[7],
+        dimension=F.concat(F.lit("group-"), F.col("coupon_group_id").cast("string")), dimension_name="campaign",
+    ).collect()
+    assert [(r["campaign"], r["used_count"], r["used_amount"]) for r in out] == [("group-7", 6, 6000)]
+    assert "coupon_id" not in out[0].asDict()
