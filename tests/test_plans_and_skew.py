@@ -129,3 +129,15 @@ def test_buyer_filter_falls_back_to_whole_history_beyond_its_bound(spark, sf001)
     full = cohorts._repeat_rows(orders.order_times_per_user(purchases, 3), [2], jobs.ORDER_WINDOW)
     reduced = cohorts._repeat_rows(orders.order_times_per_user(kept, 3), [2], jobs.ORDER_WINDOW)
     assert diff(spark_rows(full)[1], spark_rows(reduced)[1]) is None
+
+
+def test_exact_users_join_back_path_matches_direct_labels(spark, odd):
+    from promoledger.operators.coupon_reports import coupon_usage_exact_users
+
+    s = Sources(spark, odd)
+    args = (s.issued_coupons, s.coupons, s.coupon_issues, jobs.COUPON_WINDOW)
+    direct = coupon_usage_exact_users(*args, coupon_group_ids=jobs.COUPON_GROUPS)
+    python = PythonClassifier(jobs.coupon_category_of_row, labels_hint=["basic", "outlier", "premium", "reissue"])
+    joined = coupon_usage_exact_users(*args, coupon_group_ids=jobs.COUPON_GROUPS, classifier=python)
+    assert "ArrowEvalPython" in plan(joined)
+    assert diff(spark_rows(direct)[1], spark_rows(joined)[1]) is None
