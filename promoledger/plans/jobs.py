@@ -99,6 +99,11 @@ def coupon_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return coupon_reports.coupon_spend(coupon_redemption_rows(spark, source_dir))
 
 
+def coupon_spend_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Redeemed value per (used_day, category) present, outliers removed."""
+    return coupon_reports.coupon_spend_long(coupon_redemption_rows(spark, source_dir))
+
+
 def coupon_spend_welcome(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coupon spend matrix of the welcome and repeat-order coupons, selected by coupon id."""
     s = _src(spark, source_dir)
