@@ -94,3 +94,21 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath, fs = _hadoop_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file (overwriting it) on the shared file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    hpath, fs = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
