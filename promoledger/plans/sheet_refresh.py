@@ -99,7 +99,15 @@ def refresh_coupon_usage(
     )
     long = aligned.select("issued_day", F.explode(blocks).alias("b")).select("issued_day", "b.*")
     return upsert_blocks(
-        target, sheet, long, "issued_day", "category", USAGE_METRICS, written_at, keys_unique=True
+        target,
+        sheet,
+        long,
+        "issued_day",
+        "category",
+        USAGE_METRICS,
+        written_at,
+        keys_unique=True,
+        categories=labels,
     )
 
 
