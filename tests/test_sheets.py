@@ -241,3 +241,18 @@ def test_block_row_and_funnel_jobs_equal_a_brute_force_rewrite(spark, sf001):
                 updates[(row["cohort_day"], None, h)] = float(row[h])
         assert updates
         assert as_dict(job(spark, sf001)) == _expected_cells(old, sheet, updates), sheet
+
+
+def test_command_line_runs_metrics_into_a_new_store(spark, sf001, capsys):
+    from promoledger.plans import run_metrics
+
+    work = new_work_dir(spark, "test-cli")
+    code = run_metrics.main(["--sources", sf001, "--store", f"{work}/cells", "--init-from", sf001], spark)
+    out = capsys.readouterr().out
+    assert code == 1 and "revenue_daily: failed" in out and "signup_funnel: ok" in out
+    store = ReportStore(spark, f"{work}/cells")
+    expected = as_dict(jobs.signup_funnel_sheet_refresh(spark, sf001))
+    got = as_dict(store.read())
+    assert {k: v for k, v in got.items() if k[0] == "signup_funnel"} == {
+        k: v for k, v in expected.items() if k[0] == "signup_funnel"
+    }
