@@ -256,3 +256,35 @@ def test_command_line_runs_metrics_into_a_new_store(spark, sf001, capsys):
     assert {k: v for k, v in got.items() if k[0] == "signup_funnel"} == {
         k: v for k, v in expected.items() if k[0] == "signup_funnel"
     }
+
+
+def test_merge_matches_a_dictionary_model_on_random_sheets(spark):
+    import random
+
+    from promoledger.sinks.report_cells import merge_cells
+
+    rng = random.Random(11)
+    for _ in range(4):
+        rows = []
+        for sheet in ("s", "t"):
+            for d in range(5):
+                for block in (None, "x"):
+                    for h in ("a", "b"):
+                        if rng.random() < 0.8:
+                            rows.append((sheet, D(2024, 1, 1 + d), block, h, rng.choice([None, 1.0, 2.0])))
+        target = cells(spark, rows)
+        keys = {(D(2024, 1, 1 + d), b, h) for d in range(7) for b in (None, "x") for h in ("a", "b", "c")}
+        chosen = rng.sample(sorted(keys, key=str), 8)
+        update_rows = [(d, b, h, rng.choice([None, 1.0, 3.0])) for d, b, h in chosen]
+        update = spark.createDataFrame(update_rows, "row_day date, block string, header string, cell_value double")
+        when = dt.datetime(2024, 5, 1)
+        got = {tuple(r[:4]): (r[4], r[5]) for r in merge_cells(target, "s", update, when).collect()}
+        model = {(s, d, b, h): (v, STAMP) for s, d, b, h, v in rows}
+        for d, b, h, v in update_rows:
+            new = 0.0 if v is None else v
+            old = model.get(("s", d, b, h))
+            model[("s", d, b, h)] = (new, old[1] if old is not None and old[0] == new else when)
+        assert got == model
+        again = merge_cells(spark.createDataFrame(list(merge_cells(target, "s", update, when).collect()), target.schema),
+                            "s", update, dt.datetime(2024, 6, 1))
+        assert {tuple(r[:4]): (r[4], r[5]) for r in again.collect()} == model
