@@ -64,8 +64,8 @@ def days_between(later, earlier) -> Column:
 class BusinessWindow:
     """An inclusive range of local business days ``[start, end]``.
 
-    ``legacy_bounds`` reproduces the closed second-resolution bounds of the
-    original job: the upper bound becomes ``end 14:59:59`` inclusive (losing
+    ``legacy_bounds`` reproduces the closed second-resolution bounds that
+    earlier reports used: the upper bound becomes ``end 14:59:59`` inclusive (losing
     the fractions of the last second), or ``end 15:00:00`` inclusive when
     ``legacy_upper_inclusive_midnight`` is set, which admits instants at
     exactly local midnight after the window.
