@@ -1,5 +1,6 @@
 """Plan shape (pushdown, rank limits, no Python stages) and the skew-safe order sequence."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,8 +61,9 @@ def test_vectorized_python_classifier(spark, sf001):
     assert diff(spark_rows(expected)[1], spark_rows(got)[1]) is None
 
 
-def test_chunked_sequence_matches_a_plain_window(spark):
-    purchases = Sources(spark, data_dir("sf0.01")).purchases
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chunked_sequence_matches_a_plain_window(spark, folder):
+    purchases = Sources(spark, data_dir(folder)).purchases
     # A threshold far below the bulk buyer's order count forces the chunked path.
     chunked = orders.sequence_orders(purchases, hot_rows=50)
     v = orders.valid_orders(purchases)

@@ -6,6 +6,8 @@
 import datetime as dt
 import logging
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from oracle_compare import data_dir
@@ -159,7 +161,9 @@ def _window_days(start, n):
     return [start + dt.timedelta(days=i) for i in range(n)]
 
 
-def test_spend_and_usage_refresh_equal_a_brute_force_rewrite(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_spend_and_usage_refresh_equal_a_brute_force_rewrite(spark, folder):
+    sf001 = data_dir(folder)
     from oracle_compare import duckdb_over, duckdb_rows
     from promoledger.plans.oracles import oracle_queries
 
@@ -193,7 +197,9 @@ def test_spend_and_usage_refresh_equal_a_brute_force_rewrite(spark, sf001):
     assert as_dict(jobs.coupon_usage_sheet_refresh(spark, sf001)) == _expected_cells(old, "coupon_usage", updates)
 
 
-def test_campaign_refresh_writes_both_windows(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_campaign_refresh_writes_both_windows(spark, folder):
+    sf001 = data_dir(folder)
     from oracle_compare import duckdb_over, duckdb_rows
     from promoledger.plans.oracles import oracle_queries
 
@@ -211,7 +217,9 @@ def test_campaign_refresh_writes_both_windows(spark, sf001):
     assert as_dict(jobs.point_campaign_sheet_refresh(spark, sf001)) == _expected_cells(old, "point_campaign", updates)
 
 
-def test_block_row_and_funnel_jobs_equal_a_brute_force_rewrite(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_block_row_and_funnel_jobs_equal_a_brute_force_rewrite(spark, folder):
+    sf001 = data_dir(folder)
     from oracle_compare import duckdb_over, duckdb_rows
     from promoledger.plans.oracles import oracle_queries
 
