@@ -296,3 +296,14 @@ def test_merge_matches_a_dictionary_model_on_random_sheets(spark):
         again = merge_cells(spark.createDataFrame(list(merge_cells(target, "s", update, when).collect()), target.schema),
                             "s", update, dt.datetime(2024, 6, 1))
         assert {tuple(r[:4]): (r[4], r[5]) for r in again.collect()} == model
+
+
+def test_rerunning_all_metrics_changes_nothing(spark, sf001):
+    s = Sources(spark, sf001)
+    store = ReportStore.create(spark, new_work_dir(spark, "test-rerun") + "/cells", s.report_cells)
+    metric_runs.run_tracked_metrics(spark, s, store, s.tracked_metrics).collect()
+    once = sorted(map(tuple, store.read().collect()), key=str)
+    metric_runs.run_tracked_metrics(spark, s, store, s.tracked_metrics).collect()
+    twice = sorted(map(tuple, store.read().collect()), key=str)
+    assert once == twice
+    assert once != sorted(map(tuple, s.report_cells.collect()), key=str)
