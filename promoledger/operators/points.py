@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promoledger.functions.business_time import BusinessWindow, business_day, in_window
+from promoledger.functions.business_time import BusinessWindow, business_day, in_window, shift_day
 from promoledger.functions.ratios import rounded_ratio
 
 CAMPAIGN_STATUS = 11
@@ -128,7 +128,7 @@ def weekly_point_spend(
     start to the week's end, exactly as if each week had been run alone.
     Output: used_day, week (0-based), used_amount (null when all amounts are null).
     """
-    window = BusinessWindow.of(start, _add_days(start, 7 * weeks - 1), offset_hours=offset_hours)
+    window = BusinessWindow.of(start, shift_day(start, 7 * weeks - 1), offset_hours=offset_hours)
     first = F.lit(window.start)
     use_day = business_day("used_at", offset_hours)
     in_range = in_window(uses, "used_at", window).select(
@@ -147,8 +147,3 @@ def weekly_point_spend(
     one = matched.dropDuplicates(["use_id"])
     return one.groupBy("used_day", "week").agg(F.sum("used_points").alias("used_amount"))
 
-
-def _add_days(day, n):
-    from promoledger.functions.business_time import shift_day
-
-    return shift_day(day, n)
