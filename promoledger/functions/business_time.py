@@ -157,3 +157,20 @@ def window_bound_columns(
         F.date_sub(s, lookback_days).alias("lookback_day"),
         F.date_format(F.date_sub(s, 1), "yyyy-MM-dd").alias("prior_day_text"),
     ]
+
+
+def utc_instant(ts) -> Column:
+    """The zone-aware ``TIMESTAMP`` for a zone-less UTC timestamp, independent of the session zone.
+
+    Built from the calendar fields, so no session time zone (or its
+    daylight-saving gaps) is involved.  Streaming watermarks need this
+    type.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    micros = (
+        F.unix_date(col.cast("date")).cast("long") * F.lit(86_400_000_000)
+        + F.hour(col).cast("long") * F.lit(3_600_000_000)
+        + F.minute(col).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("long")
+    )
+    return F.timestamp_micros(micros)

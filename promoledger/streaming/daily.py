@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from promoledger.functions.business_time import business_day
+from promoledger.functions.business_time import business_day, utc_instant
 from promoledger.operators.coupons import USED
 from promoledger.operators.orders import valid_order_rows
 from promoledger.operators.points import CAMPAIGN_STATUS
@@ -94,14 +94,29 @@ def point_spend_stream(
     output: str,
     status: int = CAMPAIGN_STATUS,
     available_now: bool = True,
+    arrival_delay: str | None = None,
 ) -> StreamingQuery:
-    """Daily campaign point spend from a stream of point uses and a static grant table."""
+    """Daily campaign point spend from a stream of point uses and a static grant table.
+
+    By default every use id ever seen is kept for deduplication.  Where the
+    feed guarantees that records arrive in ``recorded_at`` order and that a
+    stored copy arrives within ``arrival_delay`` (for example ``"3 days"``)
+    of its ``recorded_at``, deduplication runs within that watermark and
+    its state stays bounded; a record arriving later than the watermark is
+    then dropped as a copy.
+    """
     campaign = grants.where(F.col("status") == status).select("grant_id")
-    daily = (
-        uses.join(campaign, "grant_id", "left_semi")
-        .dropDuplicates(["use_id"])
-        .groupBy(business_day("used_at").alias("used_day"))
-        .agg(F.sum("used_points").alias("used_amount"))
+    uses = uses.join(campaign, "grant_id", "left_semi")
+    if arrival_delay:
+        unique = (
+            uses.withColumn("arrival", utc_instant("recorded_at"))
+            .withWatermark("arrival", arrival_delay)
+            .dropDuplicatesWithinWatermark(["use_id"])
+        )
+    else:
+        unique = uses.dropDuplicates(["use_id"])
+    daily = unique.groupBy(business_day("used_at").alias("used_day")).agg(
+        F.sum("used_points").alias("used_amount")
     )
     return run_daily_aggregate(spark, daily, "used_day", checkpoint, output, available_now)
 

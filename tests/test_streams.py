@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from oracle_compare import data_dir
@@ -88,3 +89,40 @@ def test_redemptions_and_signups_stream(spark):
         run(spark, daily.read_table_stream(spark, folder, table, max_files_per_trigger=1), f"{work}/ckpt", f"{work}/out")
         got = spark_rows(daily.read_daily_table(spark, f"{work}/out", schema, day))[1]
         assert diff(expected(name, src), got) is None, name
+
+
+@pytest.mark.parametrize(
+    "folder, arrival_delay",
+    [
+        # sf0.01 stores point uses in recorded_at order, so a bounded watermark is exact.
+        ("sf0.01", "3 days"),
+        # The odd rows are stored out of order; only the default, unbounded deduplication is exact.
+        ("odd", None),
+    ],
+)
+def test_point_spend_over_many_batches(spark, folder, arrival_delay):
+    src = data_dir(folder)
+    root, _ = split_table(src, "point_uses", 6)
+    work = new_work_dir(spark, "test-point-stream-batches")
+    grants = Sources(spark, src).point_grants
+    uses = daily.read_table_stream(spark, root, "point_uses", max_files_per_trigger=1)
+    daily.point_spend_stream(spark, uses, grants, f"{work}/ckpt", f"{work}/out", arrival_delay=arrival_delay)
+    got = spark_rows(daily.read_daily_table(spark, f"{work}/out", daily.POINT_SPEND_SCHEMA, "used_day"))[1]
+    assert diff(expected("point_spend_stream", src), got) is None
+
+
+def test_utc_instant_ignores_the_session_zone(spark):
+    from promoledger.functions.business_time import utc_instant
+
+    df = spark.createDataFrame([("2024-03-10 02:30:00.250001",), ("2024-11-03 01:30:00",)], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("t")
+    )
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        out = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out.append([r[0] for r in df.select(F.unix_micros(utc_instant("t"))).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert out[0] == out[1] == [1710037800250001, 1730597400000000]
