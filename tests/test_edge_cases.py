@@ -224,3 +224,26 @@ def test_caller_dimension_replaces_the_coupon_id(spark):
     ).collect()
     assert [(r["campaign"], r["used_count"], r["used_amount"]) for r in out] == [("group-7", 6, 6000)]
     assert "coupon_id" not in out[0].asDict()
+
+
+def test_business_day_and_windows_agree_with_python_arithmetic(spark):
+    import random
+
+    from promoledger.functions.business_time import business_day
+
+    rng = random.Random(3)
+    base = T(2024, 3, 1, 15)
+    times = []
+    for _ in range(3000):
+        day = rng.randint(-2, 20)
+        jitter = rng.choice([0, 1, -1, 500_000, -500_000, rng.randint(-86_400_000_000, 86_400_000_000)])
+        times.append(base + dt.timedelta(days=day, microseconds=jitter))
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    w = BusinessWindow.of("2024-03-04", "2024-03-17")
+    legacy = BusinessWindow.of("2024-03-04", "2024-03-17", legacy_bounds=True)
+    rows = df.select("t", business_day("t").alias("d"), w.contains("t").alias("in"), legacy.contains("t").alias("legacy")).collect()
+    lo, hi = T(2024, 3, 3, 15), T(2024, 3, 17, 15)
+    for r in rows:
+        assert r["d"] == (r["t"] + dt.timedelta(hours=9)).date()
+        assert r["in"] == (lo <= r["t"] < hi)
+        assert r["legacy"] == (lo <= r["t"] <= hi - dt.timedelta(seconds=1))
