@@ -7,11 +7,11 @@ A *valid order* is an ordinary order (``kind = 0``) that has progressed
 Per-buyer work is the skew risk here: one bulk account can hold a large
 share of all orders.  Two shapes keep every task bounded:
 
-* Reports that need only a buyer's first few orders use a ``dense_rank``
-  window with a rank limit.  Spark inserts a partial ``WindowGroupLimit``
-  before the shuffle, so at most *k* rows per buyer leave each map task,
-  however large the buyer.  ``dense_rank`` over ``(created_at, order_id)``
-  gives stored copies the same rank, so copies need no separate shuffle.
+* Reports that need only a buyer's first few orders collapse stored copies
+  with a (buyer, order) aggregate and then use a ``row_number`` window with
+  a rank limit.  Spark inserts a partial ``WindowGroupLimit`` before the
+  window's shuffle, so at most *k* rows per buyer leave each map task,
+  however large the buyer and however many copies an order has.
 * Full numbering (:func:`sequence_orders`) splits buyers above
   ``hot_rows`` orders into time chunks at approximate quantiles, numbers
   each chunk in its own task and adds the sizes of the earlier chunks.
@@ -96,10 +96,18 @@ def approx_buyers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def first_orders(purchases: DataFrame, k: int) -> DataFrame:
-    """Each buyer's first ``k`` valid orders: user_id, order_id, created_at, order_rank."""
+    """Each buyer's first ``k`` valid orders: user_id, order_id, created_at, order_rank.
+
+    Stored copies are collapsed by an aggregate on (buyer, order), which
+    partial aggregation reduces map-side however many copies one order has;
+    the rank limit then ships at most ``k`` rows per buyer from each map task.
+    """
+    orders = valid_order_rows(purchases).groupBy("user_id", "order_id").agg(
+        F.min("created_at").alias("created_at")
+    )
     w = Window.partitionBy("user_id").orderBy("created_at", "order_id")
-    ranked = valid_order_rows(purchases).select(
-        "user_id", "order_id", "created_at", F.dense_rank().over(w).alias("order_rank")
+    ranked = orders.select(
+        "user_id", "order_id", "created_at", F.row_number().over(w).alias("order_rank")
     )
     return ranked.where(F.col("order_rank") <= k)
 

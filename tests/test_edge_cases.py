@@ -247,3 +247,16 @@ def test_business_day_and_windows_agree_with_python_arithmetic(spark):
         assert r["d"] == (r["t"] + dt.timedelta(hours=9)).date()
         assert r["in"] == (lo <= r["t"] < hi)
         assert r["legacy"] == (lo <= r["t"] <= hi - dt.timedelta(seconds=1))
+
+
+def test_an_order_with_many_copies_counts_once_and_keeps_ranks(spark):
+    from promoledger.operators import orders
+
+    # Order 2 of user 7 is stored 4,000 times; orders 1 and 3 once each.
+    rows = [(2, 7, T(2024, 1, 10, 1), 0, 2, 1)] * 4000
+    rows += [(1, 7, T(2024, 1, 9, 1), 0, 2, 1), (3, 7, T(2024, 1, 12, 1), 0, 2, 1)]
+    purchases = frame(spark, "purchases", rows).repartition(8)
+    got = sorted((r["order_id"], r["order_rank"]) for r in orders.first_orders(purchases, 3).collect())
+    assert got == [(1, 1), (2, 2), (3, 3)]
+    r = cohorts.repeat_conversion(purchases, 2, DAY10, keep_empty_cohorts=True).first()
+    assert (r["cohort_size"], r["within_4d"]) == (1, 1)
