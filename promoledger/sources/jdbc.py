@@ -24,7 +24,9 @@ def id_bounds(
         .load()
         .first()
     )
-    return (row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"])
+    # Databases differ in the case they report unquoted aliases in.
+    values = {k.lower(): v for k, v in row.asDict().items()}
+    return values["lo"], values["hi"]
 
 
 def read_jdbc_table(
