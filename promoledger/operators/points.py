@@ -131,8 +131,12 @@ def weekly_point_spend(
     window = BusinessWindow.of(start, shift_day(start, 7 * weeks - 1), offset_hours=offset_hours)
     first = F.lit(window.start)
     use_day = business_day("used_at", offset_hours)
-    in_range = in_window(uses, "used_at", window).select(
-        "use_id", "grant_id", "used_points", use_day.alias("used_day")
+    # Copies are collapsed before the grant join, so a heavily copied use
+    # never becomes a hot join key.
+    in_range = one_row_per_use(
+        in_window(uses, "used_at", window).select(
+            "use_id", "grant_id", "used_points", use_day.alias("used_day")
+        )
     )
     week = F.floor(F.datediff(F.col("used_day"), first) / 7).cast("int")
     keyed = in_range.withColumn("week", week)
@@ -144,6 +148,5 @@ def weekly_point_spend(
         (F.col("grant_day") >= F.date_sub(week_start, lookback_days))
         & (F.col("grant_day") <= F.date_add(week_start, 6))
     )
-    one = matched.dropDuplicates(["use_id"])
-    return one.groupBy("used_day", "week").agg(F.sum("used_points").alias("used_amount"))
+    return matched.groupBy("used_day", "week").agg(F.sum("used_points").alias("used_amount"))
 
