@@ -62,7 +62,9 @@ def point_spend(
     (negative amounts) are included.
     """
     keys = campaign_grants(grants, window.extended(lookback_days), status).select("grant_id")
-    spent = one_row_per_use(in_window(uses, "used_at", window).join(keys, "grant_id", "left_semi"))
+    # Copies are collapsed first (map-side), so the grant join never sees a
+    # heavily copied use as a hot key.
+    spent = one_row_per_use(in_window(uses, "used_at", window)).join(keys, "grant_id", "left_semi")
     return spent.groupBy(business_day("used_at", window.offset_hours).alias("used_day")).agg(
         F.sum("used_points").alias("used_amount")
     )
