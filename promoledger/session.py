@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,9 +87,28 @@ def materialize(df: DataFrame) -> DataFrame:
     so later actions read them back instead of recomputing the plan, and a
     lost executor does not force a recomputation from the sources.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make checkpoints possible: use the cluster's folder, else a fresh one on a single machine.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``. Only a
+    ``local[...]`` session, where driver and tasks share one disk, gets a
+    folder of its own when that setting is missing.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+    context.setCheckpointDir(root)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (never caller paths)."""
     hpath, fs = _hadoop_path(spark, path)
