@@ -188,7 +188,8 @@ def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text", count_col
     """
     text, secret = F.col(f"`{text_col}`"), F.lit(key)
     gaps, values = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    parts = F.when(text.rlike(ANY), F.struct(gaps.alias("gaps"), F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, secret).alias("new"))).alias("values")))
+    # Most texts have neither a digit nor an @, which is quickly seen.
+    parts = F.when(text.rlike("[0-9@]") & text.rlike(ANY), F.struct(gaps.alias("gaps"), F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, secret).alias("new"))).alias("values")))
     rest = [c for c in docs.columns if c != count_col]
     found = docs.select(*[F.col(f"`{c}`") for c in rest], parts.alias("_found"))
     joined = F.array_join(F.transform("_found.gaps", lambda gap, i: F.concat(gap, F.coalesce(F.get("_found.values", i)["new"], F.lit("")))), "")
