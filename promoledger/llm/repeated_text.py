@@ -35,9 +35,9 @@ LENGTH = 200
 #: Length of an anchor in bytes, a power of two.
 ANCHOR = 64
 #: String starts looked at together, in a text or in several.
-PORTION = 2_000_000
+PORTION = 250_000
 #: Text in a transform, and the most different texts of one anchor that go into one.
-SHARD_BYTES, SHARD_TEXTS = 1_000_000, 4000
+SHARD_BYTES, SHARD_TEXTS = 250_000, 4000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -111,7 +111,7 @@ def sorted_rotations(text: np.ndarray, depth: int) -> np.ndarray:
         key = (key << np.uint64(8)) | np.roll(text, -i)
     size = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if size >= depth:
             return order
         rank = np.empty(len(text), np.uint64)
