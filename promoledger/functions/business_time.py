@@ -94,6 +94,10 @@ class BusinessWindow:
             self.legacy_upper_inclusive_midnight,
         )
 
+    def extended_by(self, days: int) -> "BusinessWindow":
+        """The plain half-open window that ends ``days`` days later."""
+        return BusinessWindow(self.start, shift_day(self.end, days), self.offset_hours)
+
     @property
     def lower(self) -> dt.datetime:
         return utc_bound(self.start, self.offset_hours)
@@ -103,6 +107,11 @@ class BusinessWindow:
         """Exclusive upper instant of the half-open window."""
         return utc_bound(shift_day(self.end, 1), self.offset_hours)
 
+    @property
+    def upper_literal(self) -> Column:
+        """``upper`` as a zone-less timestamp to compare columns with."""
+        return _ntz_literal(self.upper)
+
     def days(self) -> list[dt.date]:
         n = (self.end - self.start).days
         return [self.start + dt.timedelta(days=i) for i in range(n + 1)]

@@ -35,9 +35,9 @@ def fill_zero(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     columns = list(columns)
     return df.select(
         *[
-            F.coalesce(F.col(c), F.lit(0).cast(dict(df.dtypes)[c])).alias(c)
+            F.coalesce(F.col(f"`{c}`"), F.lit(0).cast(dict(df.dtypes)[c])).alias(c)
             if c in columns
-            else F.col(c)
+            else F.col(f"`{c}`")
             for c in df.columns
         ]
     )

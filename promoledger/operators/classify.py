@@ -63,11 +63,17 @@ class RuleClassifier:
         return [x for x in self.labels if x != self.sentinel]
 
 
+def _whole(column: pd.Series) -> pd.Series:
+    """Integers and None: a null elsewhere in the batch must not turn a row's integers into floats."""
+    return pd.Series([None if pd.isna(x) else int(x) for x in column], index=column.index, dtype=object)
+
+
 @dataclass(frozen=True)
 class PythonClassifier:
     """A caller's Python function ``row -> label`` applied to whole rows.
 
     ``fn`` receives one row as a ``pandas.Series`` indexed by column name,
+    with nulls and integers as ``None`` and ``int``,
     or a whole batch as a ``pandas.DataFrame`` when ``vectorized`` is set
     (then it must return a ``pandas.Series`` of labels).  ``labels`` lists
     the possible labels, when known, so pivots need no extra pass.
@@ -84,17 +90,19 @@ class PythonClassifier:
 
         ship_library_by_value()
         fn, vectorized = self.fn, self.vectorized
+        whole = [c for c, kind in df.dtypes if kind in ("tinyint", "smallint", "int", "bigint")]
 
         @F.pandas_udf("string")
         def _label(rows: pd.DataFrame) -> pd.Series:
             if rows.empty:
                 return pd.Series([], dtype=object)
+            rows = rows.assign(**{c: _whole(rows[c]) for c in whole})
             out = fn(rows) if vectorized else rows.apply(fn, axis=1)
             return pd.Series(out, index=rows.index).astype(object).where(
                 pd.notna(out), None
             )
 
-        return _label(F.struct(*[F.col(c) for c in df.columns]))
+        return _label(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
 
     @property
     def labels(self) -> list[str] | None:

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from promoledger.functions.business_time import BusinessWindow, business_day, in_window
 from promoledger.operators.orders import (
     first_valid_order,
-    only_these_users,
+    orders_until,
     order_times_per_user,
-    window_buyers,
 )
 
 SIGNUP_HORIZONS = (4, 7, 10)
@@ -64,14 +63,15 @@ def join_first_order(
     window: BusinessWindow | None = None,
     level: int | None = ORDINARY_LEVEL,
     offset_hours: int = 9,
+    horizon: int | None = None,
 ) -> DataFrame:
     """Cohort users with the day of their first valid order (null when none).
 
-    For a window, only the cohort's own orders are aggregated (see
-    :func:`only_these_users`); over the whole table every buyer is.
+    With a ``horizon``, first orders more than so many days after the window
+    are not looked for, and their days stay null.
     """
     cohort = signup_cohort(users, window, level, offset_hours)
-    history = purchases if window is None else only_these_users(purchases, cohort)
+    history = purchases if horizon is None else orders_until(purchases, window, horizon)
     first = first_valid_order(history).select(
         "user_id", business_day("first_order_at", offset_hours).alias("first_order_day")
     )
@@ -84,9 +84,10 @@ def signup_gaps(
     window: BusinessWindow | None = None,
     level: int | None = ORDINARY_LEVEL,
     offset_hours: int = 9,
+    horizon: int | None = None,
 ) -> DataFrame:
     """Cohort users with first order day and the signed gap in days."""
-    joined = join_first_order(users, purchases, window, level, offset_hours)
+    joined = join_first_order(users, purchases, window, level, offset_hours, horizon)
     return joined.withColumn("gap_days", F.datediff("first_order_day", "cohort_day"))
 
 
@@ -94,7 +95,7 @@ def within_horizon(
     users: DataFrame, purchases: DataFrame, window: BusinessWindow, horizon: int
 ) -> DataFrame:
     """Cohort users whose first valid order came at most ``horizon`` days after signup."""
-    gaps = signup_gaps(users, purchases, window)
+    gaps = signup_gaps(users, purchases, window, horizon=horizon)
     return gaps.where(F.col("gap_days") <= horizon).select(
         "user_id", "cohort_day", "first_order_day", "gap_days"
     )
@@ -123,7 +124,7 @@ def signup_conversion(
 ) -> DataFrame:
     """Per signup day: cohort size and users converting within each horizon."""
     offset = 9 if window is None else window.offset_hours
-    gaps = signup_gaps(users, purchases, window, level, offset)
+    gaps = signup_gaps(users, purchases, window, level, offset, max(horizons))
     out = gaps.groupBy("cohort_day").agg(
         F.count(F.lit(1)).alias("cohort_size"), *horizon_columns(F.col("gap_days"), horizons)
     )
@@ -165,7 +166,7 @@ def repeat_conversion(
     """Per day of the n-th valid order: cohort size and next orders within each horizon."""
     if n < 1:
         raise ValueError("n counts orders from 1")
-    history = only_these_users(purchases, window_buyers(purchases, window))
+    history = orders_until(purchases, window, max(horizons))
     rows = _repeat_rows(order_times_per_user(history, n + 1), [n], window)
     out = rows.groupBy("cohort_day").agg(
         F.count(F.lit(1)).alias("cohort_size"), *horizon_columns(F.col("gap_days"), horizons)
@@ -182,7 +183,7 @@ def repeat_conversion_ladder(
 ) -> DataFrame:
     """Repeat funnels for several order numbers from one ranking pass."""
     ns = sorted(set(ns))
-    history = only_these_users(purchases, window_buyers(purchases, window))
+    history = orders_until(purchases, window, max(horizons))
     per_user = order_times_per_user(history, max(ns) + 1)
     rows = _repeat_rows(per_user, ns, window)
     out = rows.groupBy("n", "cohort_day").agg(

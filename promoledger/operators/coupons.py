@@ -27,18 +27,6 @@ CATALOG_BROADCAST_MAX_ROWS = 200_000
 
 USED, AVAILABLE, EXPIRED = "USED", "AVAILABLE", "EXPIRED"
 
-REDEMPTION_MEASURES = ("used_count", "used_amount")
-ISSUANCE_MEASURES = (
-    "issued_count",
-    "issued_users",
-    "available_count",
-    "used_count",
-    "used_users",
-    "expired_count",
-    "other_count",
-    "used_amount",
-)
-
 
 def distinct_coupons(issued: DataFrame, *columns: str) -> DataFrame:
     """One row per issued coupon, keeping only ``columns`` (which must include ``issued_id``).
@@ -113,8 +101,8 @@ def _contributions(
     coupon_ids,
     coupon_group_ids,
 ) -> DataFrame:
-    one_per_coupon = issued.dropDuplicates(["issued_id"])
-    chosen = selected_coupons(one_per_coupon, catalog, coupon_ids, coupon_group_ids)
+    # Copies share their coupon id, so the selection comes first and reaches the scan.
+    chosen = selected_coupons(issued, catalog, coupon_ids, coupon_group_ids).dropDuplicates(["issued_id"])
     return join_issue_history(chosen, history)
 
 

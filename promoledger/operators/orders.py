@@ -29,8 +29,6 @@ from promoledger.session import broadcast_if_small, materialize
 
 # Buyers with more valid orders than this are numbered in several chunks.
 DEFAULT_HOT_ROWS = 2_000_000
-# A set of buyers up to this size is broadcast to pre-filter order history.
-BUYER_FILTER_MAX_ROWS = 2_000_000
 # A hot-buyer split table above this many rows is joined without a broadcast hint.
 SPLITS_BROADCAST_MAX_ROWS = 100_000
 
@@ -66,26 +64,16 @@ def active_users(purchases: DataFrame, window: BusinessWindow) -> DataFrame:
     return in_window(valid_order_rows(purchases), "created_at", window).select("user_id").distinct()
 
 
-def only_these_users(
-    purchases: DataFrame, users: DataFrame, max_rows: int = BUYER_FILTER_MAX_ROWS
-) -> DataFrame:
-    """Purchases of the given users, when that user set is provably small.
+def orders_until(purchases: DataFrame, window: BusinessWindow | None, days: int = 0) -> DataFrame:
+    """Purchases made at most ``days`` business days after the window's end.
 
-    Per-buyer work over the whole history (ranking, first orders) only needs
-    the buyers a report can return.  The set is computed once, capped at
-    ``max_rows + 1`` rows; when it fits, it is broadcast and filters the
-    order scan map-side, before any sort or shuffle.  Otherwise the whole
-    history is used, which gives the same result at a higher cost.
+    Orders are numbered from a buyer's first one on, so later orders can't
+    change what a report says about the window. The bound is on the raw
+    time and reaches the scan.
     """
-    ids = materialize(users.select("user_id").distinct().limit(max_rows + 1))
-    if ids.count() > max_rows:
+    if window is None:
         return purchases
-    return purchases.join(F.broadcast(ids), "user_id", "left_semi")
-
-
-def window_buyers(purchases: DataFrame, window: BusinessWindow) -> DataFrame:
-    """Distinct buyers with a valid order in the window (scan pruned by the window)."""
-    return in_window(valid_order_rows(purchases), "created_at", window).select("user_id")
+    return purchases.where(F.col("created_at") < window.extended_by(days).upper_literal)
 
 
 def approx_buyers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -125,7 +113,7 @@ def order_times_per_user(purchases: DataFrame, k: int) -> DataFrame:
 
 def nth_order(purchases: DataFrame, n: int, window: BusinessWindow) -> DataFrame:
     """Buyers whose n-th valid order falls in the window: user_id, order_id, cohort_day."""
-    per_user = order_times_per_user(only_these_users(purchases, window_buyers(purchases, window)), n)
+    per_user = order_times_per_user(orders_until(purchases, window), n)
     at = F.col(f"order_{n}_at")
     return per_user.where(window.contains(at)).select(
         "user_id",
@@ -135,7 +123,10 @@ def nth_order(purchases: DataFrame, n: int, window: BusinessWindow) -> DataFrame
 
 
 def _hot_user_splits(valid: DataFrame, hot_rows: int) -> DataFrame | None:
-    """Quantile split points of buyers with more than ``hot_rows`` orders, or None.
+    """Quantile split points of buyers with more than ``hot_rows`` stored orders, or None.
+
+    Stored copies count here: splits only deal rows out, and counting them
+    needs no pass that removes copies first.
 
     Both intermediate tables are bounded (at most ``rows / hot_rows`` buyers,
     each with fewer than ``max_rows / hot_rows`` split points) and are
@@ -164,7 +155,7 @@ def sequence_orders(purchases: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> D
     """
     valid = valid_orders(purchases).select("order_id", "user_id", "created_at")
     order = ["created_at", "order_id"]
-    splits = _hot_user_splits(valid, hot_rows)
+    splits = _hot_user_splits(valid_order_rows(purchases).select("user_id", "created_at"), hot_rows)
     if splits is None:
         w = Window.partitionBy("user_id").orderBy(*order)
         return valid.select(
@@ -242,14 +233,14 @@ def attach_cohort_day(
 ) -> DataFrame:
     """Every valid order of buyers with at least ``n`` orders, with the day of their n-th.
 
-    The n-th order comes from the rank-limited window; it is joined back to
-    the full sequence on the buyer, a one-row-per-buyer side that adaptive
+    The history is numbered once and kept; the n-th orders are picked from it
+    and joined back on the buyer, a one-row-per-buyer side that adaptive
     execution broadcasts or splits around a bulk buyer.
     """
-    nth = order_times_per_user(purchases, n).where(F.col(f"order_{n}_at").isNotNull()).select(
-        "user_id", business_day(f"order_{n}_at", offset_hours).alias("cohort_day")
+    seq = materialize(order_sequence(purchases, hot_rows))
+    nth = seq.where(F.col("order_rank") == n).select(
+        "user_id", business_day("created_at", offset_hours).alias("cohort_day")
     )
-    seq = sequence_orders(purchases, hot_rows)
     return seq.join(nth, "user_id", "inner").select(
         "order_id",
         "user_id",

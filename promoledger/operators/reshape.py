@@ -99,9 +99,9 @@ def align_calendar(
     measures = [c for c in df.columns if c != day] if measures is None else list(measures)
     days = calendar(spark, start, end, day)
     types = dict(df.dtypes)
-    joined = days.join(df.select(day, *measures), day, "left")
+    joined = days.join(df.select(day, *[f"`{m}`" for m in measures]), day, "left")
     return joined.select(
-        day, *[F.coalesce(F.col(m), F.lit(0).cast(types[m])).alias(m) for m in measures]
+        day, *[F.coalesce(F.col(f"`{m}`"), F.lit(0).cast(types[m])).alias(m) for m in measures]
     ).orderBy(day)
 
 

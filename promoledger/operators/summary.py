@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from promoledger.functions.business_time import BusinessWindow, business_day, calendar, in_window
 from promoledger.operators.coupons import USED, distinct_coupons
-from promoledger.operators.orders import first_valid_order, valid_order_rows
+from promoledger.operators.orders import first_valid_order, orders_until, valid_order_rows
 from promoledger.operators.points import CAMPAIGN_STATUS
 
 SUMMARY_MEASURES = (
@@ -62,7 +62,7 @@ def daily_growth_summary(
         .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("buyers"))
     )
     firsts = (
-        in_window(first_valid_order(purchases), "first_order_at", window)
+        in_window(first_valid_order(orders_until(purchases, window)), "first_order_at", window)
         .groupBy(day_of("first_order_at"))
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -23,9 +23,10 @@ from promoledger.functions import ratios
 from promoledger.operators import cohorts, coupon_reports, coupons, orders, points, reshape, summary
 from promoledger.operators import classify
 from promoledger.operators.classify import COUPON_CATEGORY_RULES, PythonClassifier
+from promoledger.operators.reshape import align_calendar as with_calendar
 from promoledger.plans import metric_runs, sheet_refresh
 from promoledger.session import new_work_dir
-from promoledger.sinks.report_cells import ReportStore, upsert_blocks, upsert_rows
+from promoledger.sinks.report_cells import ReportStore, upsert_blocks, upsert_columns, upsert_rows
 from promoledger.sources.tables import Sources, snapshot_counts
 from promoledger.streaming import daily
 
@@ -38,6 +39,7 @@ ORDER_WINDOW = BusinessWindow.of("2024-03-04", "2024-03-17")
 SPEND_WINDOW = BusinessWindow.of("2024-03-04", "2024-03-17")
 GRANT_WINDOW = BusinessWindow.of("2024-02-19", "2024-03-03")
 LATE_USAGE_WINDOW = BusinessWindow.of("2024-03-08", "2024-03-21")
+SIGNUP_UPDATE_WINDOW = BusinessWindow.of("2024-06-25", "2024-07-04")
 HALF_YEAR = BusinessWindow.of("2024-01-01", "2024-06-30")
 ISSUE_KINDS = ("ADMIN", "AUTO", "DOWNLOAD", "REISSUE")
 SIGNUP_HORIZON_DAYS = 7
@@ -201,8 +203,8 @@ def coupon_group_selector(spark: SparkSession, source_dir: str) -> DataFrame:
     """Issued coupons of groups 2 and 3 (the groups win over the ids also given)."""
     s = _src(spark, source_dir)
     chosen = coupons.selected_coupons(
-        s.issued_coupons.dropDuplicates(["issued_id"]), s.coupons, coupon_ids=(1001,), coupon_group_ids=(2, 3)
-    )
+        s.issued_coupons, s.coupons, coupon_ids=(1001,), coupon_group_ids=(2, 3)
+    ).dropDuplicates(["issued_id"])
     return chosen.select(*s.issued_coupons.columns, "coupon_group_id")
 
 
@@ -439,7 +441,7 @@ def daily_growth_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read and distinct ids of the seven source tables."""
-    return snapshot_counts(spark, _src(spark, source_dir).operational())
+    return snapshot_counts(spark, Sources(spark, source_dir, every_file=True).operational())
 
 
 def shift_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -487,6 +489,31 @@ def point_campaign_sheet_refresh(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def signup_update(spark: SparkSession, users: DataFrame) -> DataFrame:
+    """Per day of a window: ``basic``, all signups, and ``vip``, those of level 2."""
+    per_day = (
+        in_window(users, "created_at", SIGNUP_UPDATE_WINDOW)
+        .groupBy(business_day("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("basic"), F.count_if(F.col("level") == 2).alias("vip"))
+    )
+    return with_calendar(spark, per_day, "day", SIGNUP_UPDATE_WINDOW.start, SIGNUP_UPDATE_WINDOW.end)
+
+
+def upsert_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signup counts written column by column into the spend sheet, past the end of its calendar.
+
+    The sheet has no ``vip`` header, so that column is skipped.
+    """
+    s = _src(spark, source_dir)
+    return upsert_columns(s.report_cells, "coupon_spend", signup_update(spark, s.users), "day")
+
+
+def coupon_metrics_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cell table after refreshing every tracked coupon metric by its own rules and grouping key."""
+    s = _src(spark, source_dir)
+    return metric_runs.refresh_coupon_metrics(spark, s, s.report_cells, s.tracked_metrics, s.coupon_metric_settings)
+
+
 def upsert_blocks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Usage rows of a later window written as category blocks into the usage sheet."""
     s = _src(spark, source_dir)

@@ -53,10 +53,11 @@ def refresh_coupon_spend(
     coupon_group_ids: Iterable | None = None,
     classifier: Classifier = COUPON_CATEGORY_RULES,
     written_at: dt.datetime | None = None,
+    dimension: str | None = None,
 ) -> DataFrame:
     """Redeemed value per day and category, every window day, written column by column."""
     redemptions = coupon_redemptions(
-        src.issued_coupons, src.coupons, src.coupon_issues, window, coupon_ids, coupon_group_ids
+        src.issued_coupons, src.coupons, src.coupon_issues, window, coupon_ids, coupon_group_ids, dimension
     )
     long = materialize(coupon_spend_long(redemptions, classifier))
     labels = present_labels(long, "category")
@@ -77,10 +78,11 @@ def refresh_coupon_usage(
     coupon_group_ids: Iterable | None = None,
     classifier: Classifier = COUPON_CATEGORY_RULES,
     written_at: dt.datetime | None = None,
+    dimension: str | None = None,
 ) -> DataFrame:
     """Usage blocks per category present, every window day, zero where a day has no row."""
     issuance = coupon_issuance(
-        src.issued_coupons, src.coupons, src.coupon_issues, window, coupon_ids, coupon_group_ids
+        src.issued_coupons, src.coupons, src.coupon_issues, window, coupon_ids, coupon_group_ids, dimension
     )
     usage = materialize(coupon_usage(issuance, classifier))
     labels = present_labels(usage, "category")

@@ -4,7 +4,6 @@ from promoledger.sources.schemas import ID_COLUMNS, SCHEMAS, SOURCE_TABLES
 from promoledger.sources.tables import (
     SchemaMismatch,
     Sources,
-    distinct_rows_by,
     load_table,
     snapshot_counts,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "SOURCE_TABLES",
     "SchemaMismatch",
     "Sources",
-    "distinct_rows_by",
     "load_table",
     "snapshot_counts",
 ]

@@ -75,6 +75,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("n_funnel", _I),
         ("sheet_name", _S),
     ),
+    "coupon_metric_settings": _schema(
+        ("metric_name", _S),
+        ("dimension", _S),
+        (
+            "rules",
+            T.ArrayType(_schema(("dimension_value", _L), ("issue_kind", _S), ("min_benefit", _L), ("category", _S))),
+        ),
+    ),
 }
 
 # The seven operational tables, in the order reports list them.

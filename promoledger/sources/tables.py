@@ -53,24 +53,21 @@ def load_table(
     source_dir: str,
     name: str,
     schema: T.StructType | None = None,
+    every_file: bool = False,
 ) -> DataFrame:
     """Read table ``name`` from ``source_dir`` with its declared schema.
 
     Only the footer schema is inspected before the scan is planned; the
     declared columns are then selected in declared order so later column
-    pruning and filter pushdown act on the Parquet scan directly.
+    pruning and filter pushdown act on the Parquet scan directly. With
+    ``every_file``, the schemas of all files are read and must agree.
     """
     declared = schema or SCHEMAS[name]
-    df = spark.read.parquet(table_path(spark, source_dir, name))
+    df = spark.read.option("mergeSchema", every_file).parquet(table_path(spark, source_dir, name))
     check_schema(name, df.schema, declared)
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-def distinct_rows_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, for tables whose rows sharing a key are stored copies."""
-    return df.dropDuplicates([key])
-
-
 def snapshot_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: every stored row counted, and the distinct values of its id column."""
     parts = []
@@ -95,12 +92,13 @@ class Sources:
     scanned until a report that uses it runs.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, every_file: bool = False):
         self.spark = spark
         self.source_dir = source_dir
+        self.every_file = every_file
 
     def table(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.source_dir, name)
+        return load_table(self.spark, self.source_dir, name, every_file=self.every_file)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -138,5 +136,9 @@ class Sources:
     def tracked_metrics(self) -> DataFrame:
         return self.table("tracked_metrics")
 
+    @cached_property
+    def coupon_metric_settings(self) -> DataFrame:
+        return self.table("coupon_metric_settings")
+
     def operational(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in SOURCE_TABLES}

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from promoledger.functions.business_time import business_day, utc_instant
+from promoledger.functions.business_time import business_day
 from promoledger.operators.coupons import USED
 from promoledger.operators.orders import valid_order_rows
 from promoledger.operators.points import CAMPAIGN_STATUS
 from promoledger.session import path_exists
 from promoledger.sources.streams import read_table_stream
 
+#: Files that a micro-batch reads at most, so that a long backlog is worked off in parts.
+FILES_PER_BATCH = 1000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -43,6 +45,19 @@ def _write_days(day_col: str, output: str):
     return write
 
 
+def _start(spark: SparkSession, writer, state_store_provider: str | None) -> StreamingQuery:
+    """Start a query with its own kind of state store; a query keeps the settings it started with."""
+    if not state_store_provider:
+        return writer.start()
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, state_store_provider)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_daily_aggregate(
     spark: SparkSession,
     daily: DataFrame,
@@ -57,15 +72,13 @@ def run_daily_aggregate(
     With ``available_now`` the query processes everything available and
     stops; otherwise it keeps running and the caller owns the returned query.
     """
-    if state_store_provider:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store_provider)
     writer = (
         daily.writeStream.outputMode("update")
         .foreachBatch(_write_days(day_col, output))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    query = _start(spark, writer, state_store_provider)
     if available_now:
         query.awaitTermination()
     return query
@@ -75,8 +88,8 @@ def read_daily_table(spark: SparkSession, output: str, schema: T.StructType, day
     """The current contents of a daily table (empty with ``schema`` before the first batch)."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(output)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).where(
+    df = spark.read.schema(schema).parquet(output)
+    return df.select(*schema.names).where(
         F.col(day_col).isNotNull()
     )
 
@@ -94,27 +107,14 @@ def point_spend_stream(
     output: str,
     status: int = CAMPAIGN_STATUS,
     available_now: bool = True,
-    arrival_delay: str | None = None,
 ) -> StreamingQuery:
     """Daily campaign point spend from a stream of point uses and a static grant table.
 
-    By default every use id ever seen is kept for deduplication.  Where the
-    feed guarantees that records arrive in ``recorded_at`` order and that a
-    stored copy arrives within ``arrival_delay`` (for example ``"3 days"``)
-    of its ``recorded_at``, deduplication runs within that watermark and
-    its state stays bounded; a record arriving later than the watermark is
-    then dropped as a copy.
+    Every use id ever seen is kept, so that copies count once however late they come.
     """
     campaign = grants.where(F.col("status") == status).select("grant_id")
     uses = uses.join(campaign, "grant_id", "left_semi")
-    if arrival_delay:
-        unique = (
-            uses.withColumn("arrival", utc_instant("recorded_at"))
-            .withWatermark("arrival", arrival_delay)
-            .dropDuplicatesWithinWatermark(["use_id"])
-        )
-    else:
-        unique = uses.dropDuplicates(["use_id"])
+    unique = uses.dropDuplicates(["use_id"])
     daily = unique.groupBy(business_day("used_at").alias("used_day")).agg(
         F.sum("used_points").alias("used_amount")
     )
@@ -239,6 +239,6 @@ def read_valid_order_days(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The source table ``name`` read as a stream (see :func:`read_table_stream`)."""
     return read_table_stream(spark, source_dir, name, max_files_per_trigger)

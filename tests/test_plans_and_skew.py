@@ -114,23 +114,25 @@ def test_spend_total_equals_non_outlier_redemptions(spark, sf001):
     assert spend == red
 
 
-def test_funnels_rank_only_the_window_buyers(spark, sf001):
+def test_funnels_read_no_orders_after_their_last_horizon(spark, sf001):
     text = plan(jobs.repeat_conversion(spark, sf001))
-    assert "BroadcastHashJoin LeftSemi" in text
-    assert text.index("BroadcastHashJoin LeftSemi") > text.index("WindowGroupLimit")
-
-
-def test_buyer_filter_falls_back_to_whole_history_beyond_its_bound(spark, sf001):
-    purchases = Sources(spark, sf001).purchases
-    buyers = orders.window_buyers(purchases, jobs.ORDER_WINDOW)
-    assert orders.only_these_users(purchases, buyers, max_rows=1) is purchases
-    kept = orders.only_these_users(purchases, buyers)
-    extra = kept.join(buyers.distinct(), "user_id", "left_anti").count()
-    missing = purchases.join(buyers.distinct(), "user_id", "left_semi").exceptAll(kept).count()
-    assert (extra, missing) == (0, 0)
-    full = cohorts._repeat_rows(orders.order_times_per_user(purchases, 3), [2], jobs.ORDER_WINDOW)
-    reduced = cohorts._repeat_rows(orders.order_times_per_user(kept, 3), [2], jobs.ORDER_WINDOW)
-    assert diff(spark_rows(full)[1], spark_rows(reduced)[1]) is None
+    assert "LessThan(created_at,2024-03-31T15:00" in text
+    assert "LessThan(created_at,2024-03-17T15:00" in plan(jobs.nth_order(spark, sf001))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_later_orders_do_not_change_a_funnel(spark, folder):
+    purchases = Sources(spark, data_dir(folder)).purchases
+    window, horizons = jobs.ORDER_WINDOW, cohorts.REPEAT_HORIZONS
+    rows = cohorts._repeat_rows(orders.order_times_per_user(purchases, 3), [2], window)
+    whole = rows.groupBy("cohort_day").agg(F.count("*"), *cohorts.horizon_columns(F.col("gap_days"), horizons))
+    bounded = cohorts.repeat_conversion(purchases, 2, window, keep_empty_cohorts=True)
+    assert diff(spark_rows(whole)[1], spark_rows(bounded)[1]) is None
+
+
+def test_coupon_ids_are_selected_in_the_scan(spark, sf001):
+    text = plan(jobs.coupon_spend_welcome(spark, sf001))
+    assert "In(coupon_id, [1001,1002,1004])" in text
 
 
 def test_exact_users_join_back_path_matches_direct_labels(spark, odd):

@@ -84,29 +84,24 @@ def test_redemptions_and_signups_stream(spark):
         ("coupon_redemption_stream", daily.coupon_redemption_stream, daily.COUPON_REDEMPTION_SCHEMA, "used_day", "issued_coupons"),
         ("signup_cohort_stream", daily.signup_cohort_stream, daily.SIGNUP_SCHEMA, "cohort_day", "users"),
     ]:
-        folder, _ = split_table(src, table, 4)
-        work = new_work_dir(spark, f"test-{name}")
-        run(spark, daily.read_table_stream(spark, folder, table, max_files_per_trigger=1), f"{work}/ckpt", f"{work}/out")
+        _, paths = split_table(src, table, 4)
+        live, work = staged(table, paths, 2), new_work_dir(spark, f"test-{name}")
+        for step in range(3):  # a start, a restart with more files, and one with nothing new
+            run(spark, daily.read_table_stream(spark, live, table, max_files_per_trigger=1), f"{work}/ckpt", f"{work}/out")
+            if step == 0:
+                add_rest(live, table, paths, 2)
         got = spark_rows(daily.read_daily_table(spark, f"{work}/out", schema, day))[1]
         assert diff(expected(name, src), got) is None, name
 
 
-@pytest.mark.parametrize(
-    "folder, arrival_delay",
-    [
-        # sf0.01 stores point uses in recorded_at order, so a bounded watermark is exact.
-        ("sf0.01", "3 days"),
-        # The odd rows are stored out of order; only the default, unbounded deduplication is exact.
-        ("odd", None),
-    ],
-)
-def test_point_spend_over_many_batches(spark, folder, arrival_delay):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_point_spend_over_many_batches(spark, folder):
     src = data_dir(folder)
     root, _ = split_table(src, "point_uses", 6)
     work = new_work_dir(spark, "test-point-stream-batches")
     grants = Sources(spark, src).point_grants
     uses = daily.read_table_stream(spark, root, "point_uses", max_files_per_trigger=1)
-    daily.point_spend_stream(spark, uses, grants, f"{work}/ckpt", f"{work}/out", arrival_delay=arrival_delay)
+    daily.point_spend_stream(spark, uses, grants, f"{work}/ckpt", f"{work}/out")
     got = spark_rows(daily.read_daily_table(spark, f"{work}/out", daily.POINT_SPEND_SCHEMA, "used_day"))[1]
     assert diff(expected("point_spend_stream", src), got) is None
 
@@ -126,3 +121,11 @@ def test_utc_instant_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert out[0] == out[1] == [1710037800250001, 1730597400000000]
+
+
+def test_stream_without_any_redemption_gives_no_rows(spark):
+    work = new_work_dir(spark, "test-no-redemption")
+    Sources(spark, data_dir("odd")).issued_coupons.where("status = 'EXPIRED'").write.parquet(f"{work}/in/issued_coupons.parquet")
+    issued = daily.read_table_stream(spark, f"{work}/in", "issued_coupons")
+    daily.coupon_redemption_stream(spark, issued, f"{work}/ckpt", f"{work}/out")
+    assert daily.read_daily_table(spark, f"{work}/out", daily.COUPON_REDEMPTION_SCHEMA, "used_day").count() == 0
