@@ -47,6 +47,8 @@ LEAST_DOCUMENTS = 4
 #: Costs of weights and of score changes between counterfactuals.
 RIDGE, COUNTERFACTUAL = 1e-4, 1.0
 STEPS = 400
+#: The linear score of every text where nothing could be learned.
+UNTRAINED = -5.0
 THRESHOLD = 0.3
 
 _SEPARATORS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -93,14 +95,16 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, others: list[np.ndar
     Minimises the mean log loss, plus the squared change of the linear score
     towards each document's counterfactual in ``others``, plus the ridge.
     """
+    if not rows:
+        return np.zeros(size), UNTRAINED
     flat = np.concatenate([*rows, np.empty(0, np.int64)]).astype(np.int64)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     changed = [i for i, o in enumerate(others) if o is not None]
     change_at = np.concatenate([*(x for i in changed for x in (rows[i], others[i])), np.empty(0, np.int64)]).astype(np.int64)
     change_by = np.repeat(np.tile([1.0, -1.0], len(changed)), [len(x) for i in changed for x in (rows[i], others[i])])
     change_of = np.repeat(np.repeat(np.arange(len(changed)), 2), [len(x) for i in changed for x in (rows[i], others[i])])
-    weights, count = np.zeros(size + 1), max(1, len(rows))
-    share = np.clip(labels.mean() if len(labels) else 0.0, 1e-4, 1 - 1e-4)
+    weights, count = np.zeros(size + 1), len(rows)
+    share = np.clip(labels.mean(), 1e-4, 1 - 1e-4)
     weights[size] = np.log(share / (1 - share))
     mean, spread = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, STEPS + 1):
