@@ -33,7 +33,7 @@ from promoledger.session import materialize
 
 LENGTH = 200
 #: Length of an anchor in bytes, a power of two.
-ANCHOR = 64
+ANCHOR = 32
 #: String starts looked at together, in a text or in several.
 PORTION = 250_000
 #: Text in a transform, and the most different texts of one anchor that go into one.
