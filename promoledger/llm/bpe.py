@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 #: Texts are split into words in portions of about this many characters, to bound a task's memory.
 PORTION = 2_000_000
 #: Encodings of so many different words are kept from one portion to the next.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 #: Longer words are merged with a queue of places instead of a scan for each merge.
 LONG_WORD = 100
 NO_RULE = 1 << 60
