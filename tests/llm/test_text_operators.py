@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from oracle_compare import data_dir
 from promoledger.llm import bpe, lattice_lm, pseudonyms, repeated_text, simhash, source_mixing, toxicity, url_filter
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
