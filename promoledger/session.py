@@ -109,13 +109,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     context.setCheckpointDir(root)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (never caller paths)."""
-    hpath, fs = _hadoop_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (overwriting it) on the shared file system."""
     hpath, fs = _hadoop_path(spark, path)
