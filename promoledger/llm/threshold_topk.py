@@ -41,6 +41,8 @@ class SortedLists:
         met = np.zeros(n, bool)
         places, scores, before = np.empty(0, np.int64), np.empty(0, query.dtype), 0
         used = np.flatnonzero(query)
+        if not len(used):
+            used = np.zeros(1, np.int64)  # a zero vector scores 0 with every row; any list leads to them all
         rising = query[used] < 0
         for depth, bound in zip(depths, bounds):
             if 3 * depth * len(used) >= n:

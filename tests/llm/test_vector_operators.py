@@ -52,6 +52,13 @@ def test_top_products_equal_all_pairs(spark, vectors, monkeypatch):
         assert got[q] == [(i, -s) for s, i in scores]
 
 
+def test_queries_of_zeros_return_the_smallest_other_ids(spark, vectors):
+    rows = [*enumerate(vectors[:40].tolist()), (40, [0.0] * 8), (41, [0.0005] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = threshold_topk.top_products(table, F.col("vec_id") >= 40, k=3).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in found] == [(q, i + 1, i, 0) for q in (40, 41) for i in range(3)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(50)]
     star = [(100, i) for i in range(101, 160)]
