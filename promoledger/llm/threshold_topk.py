@@ -45,12 +45,10 @@ class SortedLists:
             used = np.zeros(1, np.int64)  # a zero vector scores 0 with every row; any list leads to them all
         rising = query[used] < 0
         for depth, bound in zip(depths, bounds):
-            if 3 * depth * len(used) >= n:
-                new = np.flatnonzero(~met)  # the lists have shown nearly all rows: take the rest at once
-            else:
-                near = self.order[before:depth, used[rising]], self.order[n - depth : n - before, used[~rising]]
-                new = np.unique(np.concatenate([x.ravel() for x in near]))
-                new = new[~met[new]]
+            shown = np.zeros(n, bool)
+            shown[self.order[before:depth, used[rising]]] = True
+            shown[self.order[n - depth : n - before, used[~rising]]] = True
+            new = np.flatnonzero(shown & ~met)
             met[new] = True
             new = new[self.ids[new] != own]
             places = np.concatenate([places, new])

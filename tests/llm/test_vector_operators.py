@@ -59,6 +59,25 @@ def test_queries_of_zeros_return_the_smallest_other_ids(spark, vectors):
     assert [tuple(r) for r in found] == [(q, i + 1, i, 0) for q in (40, 41) for i in range(3)]
 
 
+def test_the_bound_ends_a_walk_before_most_rows_are_scored():
+    rng = np.random.default_rng(6)
+    rows = np.floor(rng.normal(size=(3000, 64)) * 10)
+    rows[:5] = 1000  # far better than all others, and at the end of every list
+    scored = []
+
+    class Rows(np.ndarray):
+        def __getitem__(self, at):
+            scored.append(len(at))
+            return np.asarray(self)[at]
+
+    lists, query, depths = threshold_topk.SortedLists(np.arange(3000), rows), np.ones(64), np.array([4, 16, 64, 256, 1024, 3000])
+    bounds = lists.bounds(query[None], depths)[0]
+    lists.vectors = lists.vectors.view(Rows)
+    places, scores = lists.top(query, -1, 5, depths, bounds)
+    assert places.tolist() == [0, 1, 2, 3, 4] and set(scores) == {64_000}
+    assert sum(scored) < 1500
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(50)]
     star = [(100, i) for i in range(101, 160)]
