@@ -1,6 +1,8 @@
 """Toxicity scores from a counterfactually regularised classifier.
 
-A logistic model over word beginnings learns from labelled documents. Each
+A logistic model over word beginnings learns from labelled documents. Long
+words, and scripts that write no spaces, count as if a word could begin at any
+character. Each
 training text that names a group of people is paired with a copy that names
 another group, or just people, instead. The model pays for every difference
 between the two scores, so it can't hold a group's name against a text.
@@ -11,6 +13,9 @@ of labelled rows reach the Spark driver, where the weights are fitted.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -47,22 +52,34 @@ LEAST_DOCUMENTS = 4
 #: Costs of weights and of score changes between counterfactuals.
 RIDGE, COUNTERFACTUAL = 1e-4, 1.0
 STEPS = 400
+#: A task hands its feature counts on when it holds so many.
+HELD_COUNTS = 500_000
 #: The linear score of every text where nothing could be learned.
 UNTRAINED = -5.0
 THRESHOLD = 0.3
 
 _SEPARATORS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _SEPARATORS, b"abcdefghijklmnopqrstuvwxyz" + b" " * len(_SEPARATORS))
+#: White space and punctuation beyond ASCII, with the zero-width space that parts words in some scripts.
+_WIDE_SEPARATORS = re.compile("[\x85\u200b" + "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c)[0] in "PZ") + "]+")
 
 
 def words(text: bytes) -> list[bytes]:
-    """Words of a UTF-8 text, with A-Z lower-cased and ASCII punctuation taken as white space."""
+    """Words of a UTF-8 text, with A-Z lower-cased and punctuation taken as white space."""
+    if not text.isascii():
+        text = _WIDE_SEPARATORS.sub(" ", text.decode("utf-8", "surrogateescape")).encode("utf-8", "surrogateescape")
     return text.translate(_PLAIN).split()
 
 
 def features(found: set[bytes]) -> set[bytes]:
-    """The beginnings of the words in ``found``."""
-    return {w[:n] for n in BEGINNINGS for w in found}
+    """The beginnings of the words in ``found``, and of what follows each character where words may be glued together.
+
+    That is in words longer than any beginning, and in those with characters
+    of three bytes or more, as Chinese, Japanese and Thai have.
+    """
+    glued = [w for w in found if len(w) > BEGINNINGS[-1] or not w.isascii() and max(w) >= 0xE0]
+    rests = {w[i : i + BEGINNINGS[-1]] for w in glued for i in range(1, len(w) - BEGINNINGS[0] + 1) if w[i] & 0xC0 != 0x80}
+    return {w[:n] for n in BEGINNINGS for part in (found, rests) for w in part}
 
 
 def exchanges(rows: tuple[str, ...] = IDENTITY_TERMS) -> dict[bytes, bytes]:
@@ -137,12 +154,18 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(sample, "doc_id").select("doc_id", "text", "toxic")
     texts = materialize(texts)
 
+    def listed(seen: dict[int, Counter]) -> pd.DataFrame:
+        return pd.DataFrame([(f, n * (1 - y), n * y) for y in seen for f, n in seen[y].items()], columns=["feature", "clean", "toxic"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             seen = {0: Counter(), 1: Counter()}
             for text, toxic in zip(rows["text"], rows["toxic"]):
                 seen[int(toxic > 0)].update(features(set(words(text))))
-            yield pd.DataFrame([(f, n * (1 - y), n * y) for y in seen for f, n in seen[y].items()], columns=["feature", "clean", "toxic"])
+                if len(seen[0]) + len(seen[1]) > HELD_COUNTS:
+                    yield listed(seen)
+                    seen = {0: Counter(), 1: Counter()}
+            yield listed(seen)
 
     totals = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum((F.col("toxic") > 0).cast("int")), F.lit(0)).alias("toxic")).first()
     rate = (totals["toxic"] + 0.5) / (totals["n"] + 1)

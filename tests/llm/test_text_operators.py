@@ -123,6 +123,26 @@ def test_toxicity_on_held_out_labels_and_group_names(spark):
     assert toxicity.drop_toxic(docs, marks).where("doc_id = 0").count() == 0
 
 
+def test_toxicity_sees_words_behind_typographic_marks_and_inside_long_runs(spark):
+    # Insults and sentences are made up for the test.
+    rng = np.random.default_rng(4)
+    fill = lambda letters, n: "".join(rng.choice(list(letters), n))
+    texts, labels = [], []
+    for i in range(800):
+        insult = i % 4 == 0
+        if i % 8 < 4:
+            texts.append(" ".join([f"word{x}" for x in rng.integers(0, 300, 30)] + ["idiot"] * insult))
+        else:
+            han = "今天气很好我们去公园看花吃饭喝茶读书写字"
+            texts.append(fill(han, 30) + "白痴" * insult + fill(han, 30))
+        labels.append((i, int(insult)))
+    held_out = [("an “idiot” word1", 1), ("word2—idiot", 1), ("word1word2idiotword3", 1), ("我们去白痴", 1), ("“word1” word2—word3", 0), ("我们去公园", 0)]
+    docs = documents(spark, [*texts, *(t for t, _ in held_out)])
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = {r["doc_id"]: r["predicted"] for r in toxicity.score_documents(docs, marks.where("doc_id < 600")).collect()}
+    assert [scored[i] for i in range(600, 806)] == [y for _, y in labels[600:]] + [y for _, y in held_out]
+
+
 def test_url_rules():
     trie = url_filter.rule_trie([("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "org/a"), ("allow", "org/ab/")])
     verdict = lambda host, path: (url_filter.match(trie, host, path) or (None,))[0]
