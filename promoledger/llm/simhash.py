@@ -21,7 +21,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -55,14 +55,14 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``bits`` of every document's fingerprint (null text: empty)."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = 3, *more: Column) -> DataFrame:
+    """``doc_id``, the signed 64-bit ``bits`` of every document's fingerprint (null text: empty), and the columns ``more``."""
 
     @F.pandas_udf("long")
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), bits(F.coalesce("text", F.lit("")).cast("binary")).alias("bits"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), bits(F.coalesce("text", F.lit("")).cast("binary")).alias("bits"), *more)
 
 
 def branch(halves: np.ndarray, radius: int) -> tuple[int, int] | None:
@@ -174,10 +174,18 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group left, that with the smallest ``doc_id``.
+    """``docs`` with one row of each group left, that with the smallest ``doc_id``.
 
-    Of rows that repeat the kept id, all stay. Rows with a null id stay, too.
+    Null ids come last. Among rows with equal ids, a hash of all columns but
+    maps decides.
     """
-    groups = simhash_groups(docs.select("doc_id", "text"), shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    columns = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind]
+    # Two hashes tell rows apart: ids may be null or repeated.
+    row = F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b")).alias("row")
+    marks = materialize(with_fingerprints(docs, shingle_words, row))
+    # Fingerprints stand for themselves here, since one id may have several.
+    groups = fingerprint_groups(marks.select(F.col("bits").alias("doc_id"), "bits"), max_bits)
+    firsts = marks.groupBy("bits").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"))
+    kept = firsts.join(groups, "bits").groupBy("component_id").agg(F.min("first").alias("first")).select("first.row")
+    distinct = docs.select(F.struct("*").alias("doc"), row).dropDuplicates(["row"])
+    return distinct.join(kept, "row", "left_semi").select("doc.*")

@@ -57,6 +57,18 @@ def test_simhash_groups_equal_all_pairs(spark, odd_docs):
     assert [found[b] for b in bits] == want
 
 
+def test_one_row_of_each_near_copy_group_stays(spark, odd_docs):
+    copied, other, third = ("the same text as another one", "something else was written here", "no id was ever given to this")
+    rows = [(1, copied, "de"), (1, copied, "de"), (1, copied, "fr"), (2, copied, "de"), (None, copied, "de"), (1, other, "de"), (None, other, "de"), (None, third, "de"), (None, third, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = simhash.drop_near_copies(docs).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in left) == [(third, None), (other, 1), (copied, 1)]
+    assert sorted(left, key=str) == sorted(simhash.drop_near_copies(docs.repartition(5)).collect(), key=str)
+    groups = simhash.simhash_groups(odd_docs).where("doc_id = component_id").select("doc_id").collect()
+    out = simhash.drop_near_copies(odd_docs)
+    assert out.columns == odd_docs.columns and sorted(r["doc_id"] for r in out.collect()) == sorted(r["doc_id"] for r in groups)
+
+
 def test_upper_tree_levels_lose_no_close_pair():
     rng = np.random.default_rng(2)
     bits = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
