@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promoledger.functions.business_time import BusinessWindow
+from promoledger.functions.business_time import BusinessWindow, business_day
 from promoledger.functions.ratios import rounded_ratio
 from promoledger.operators.classify import (
     COUPON_CATEGORY_RULES,
@@ -26,6 +26,7 @@ from promoledger.operators.classify import (
     drop_outliers,
 )
 from promoledger.operators.coupons import (
+    CATALOG_BROADCAST_MAX_ROWS,
     USED,
     coupon_issuance,
     issuance_contributions,
@@ -153,3 +154,35 @@ def coupon_usage_exact_users(
         F.count(F.lit(1)).alias("issued_users"), F.sum("used").cast("bigint").alias("used_users")
     )
     return counts.withColumn("user_usage_rate", rounded_ratio("used_users", "issued_users"))
+
+
+def coupon_report_reconciliation(
+    issued: DataFrame, catalog: DataFrame, history: DataFrame, offset_hours: int = 9
+) -> DataFrame:
+    """Per redemption day: what was really redeemed, what the reports show, and what makes the difference.
+
+    Coupon reports drop coupons that the catalog or the issue history lacks,
+    and count a coupon once per history row. ``reported_amount`` is
+    ``redeemed_amount`` less the first two, plus ``repeated_amount``. It is
+    summed on its own, from the history rows, so the equation is a check.
+    """
+    used = issued.where((F.col("status") == USED) & F.col("used_at").isNotNull())
+    one = used.dropDuplicates(["issued_id"]).select(
+        "issued_id", "coupon_id", F.coalesce("benefit", F.lit(0)).alias("benefit"), business_day("used_at", offset_hours).alias("used_day")
+    )
+    known = broadcast_if_small(catalog.select("coupon_id").distinct().withColumn("in_catalog", F.lit(True)), CATALOG_BROADCAST_MAX_ROWS)
+    # A coupon with many history rows is counted map-side, before the join.
+    times = history.groupBy("issued_id").agg(F.count(F.lit(1)).alias("times"))
+    rows = one.join(times, "issued_id", "left").join(known, "coupon_id", "left").select(
+        "used_day", "benefit", F.coalesce("times", F.lit(0)).alias("times"), F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")
+    )
+    total = lambda condition, amount: F.coalesce(F.sum(F.when(condition, amount)), F.lit(0)).cast("bigint")
+    listed, benefit, times = F.col("in_catalog"), F.col("benefit"), F.col("times")
+    return rows.groupBy("used_day").agg(
+        F.count(F.lit(1)).alias("redeemed_count"),
+        F.sum("benefit").cast("bigint").alias("redeemed_amount"),
+        total(listed, times * benefit).alias("reported_amount"),
+        total(~listed, benefit).alias("no_catalog_amount"),
+        total(listed & (times == 0), benefit).alias("no_history_amount"),
+        total(listed & (times > 1), (times - 1) * benefit).alias("repeated_amount"),
+    )

@@ -20,11 +20,11 @@ from promoledger.functions.business_time import (
     window_bound_columns,
 )
 from promoledger.functions import ratios
-from promoledger.operators import cohorts, coupon_reports, coupons, orders, points, reshape, summary
+from promoledger.operators import cohorts, coupon_reports, coupons, customers, orders, points, reshape, summary
 from promoledger.operators import classify
 from promoledger.operators.classify import COUPON_CATEGORY_RULES, PythonClassifier
 from promoledger.operators.reshape import align_calendar as with_calendar
-from promoledger.plans import metric_runs, sheet_refresh
+from promoledger.plans import metric_runs, sheet_audit, sheet_refresh
 from promoledger.session import new_work_dir
 from promoledger.sinks.report_cells import ReportStore, upsert_blocks, upsert_columns, upsert_rows
 from promoledger.sources.tables import Sources, snapshot_counts
@@ -133,6 +133,12 @@ def coupon_usage_exact_users(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def coupon_report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported coupon spend against the coupons really redeemed, per day."""
+    s = _src(spark, source_dir)
+    return coupon_reports.coupon_report_reconciliation(s.issued_coupons, s.coupons, s.coupon_issues)
+
+
 def pivot_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide usage report with a five-metric block per category."""
     usage = coupon_usage(spark, source_dir)
@@ -385,6 +391,32 @@ def repeat_conversion_ladder(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.repeat_conversion_ladder(_src(spark, source_dir).purchases, range(1, 6), ORDER_WINDOW)
 
 
+# ---------------------------------------------------------------- customers
+
+
+def signup_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of each week's signups, how many ordered in the signup week and in every week after it."""
+    s = _src(spark, source_dir)
+    return customers.signup_retention(s.users, s.purchases)
+
+
+def acquisition_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers won per day, and the coupons and campaign points they had used by then."""
+    s = _src(spark, source_dir)
+    return customers.acquisition_cost(s.purchases, s.issued_coupons, s.point_grants, s.point_uses)
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per account with its orders, coupons and campaign points."""
+    s = _src(spark, source_dir)
+    return customers.customer_profile(s.users, s.purchases, s.issued_coupons, s.point_grants, s.point_uses)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spending per customer, month by month since the month of their first order."""
+    return customers.customer_lifetime_value(_src(spark, source_dir).purchases)
+
+
 # ---------------------------------------------------------------- points
 
 
@@ -489,6 +521,13 @@ def point_campaign_sheet_refresh(spark: SparkSession, source_dir: str) -> DataFr
     )
 
 
+def stale_report_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored sheet figures of the half-year that the sources no longer confirm."""
+    s = _src(spark, source_dir)
+    current = sheet_audit.current_cells(s, HALF_YEAR, COUPON_GROUPS)
+    return sheet_audit.stale_cells(s.report_cells, current, HALF_YEAR)
+
+
 def signup_update(spark: SparkSession, users: DataFrame) -> DataFrame:
     """Per day of a window: ``basic``, all signups, and ``vip``, those of level 2."""
     per_day = (
@@ -543,7 +582,9 @@ def tracked_metrics_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every configured metric in order into a copy of the report cells."""
     s = _src(spark, source_dir)
     store, _ = _fresh_store(spark, s, "tracked-metrics")
-    return metric_runs.run_tracked_metrics(spark, s, store, s.tracked_metrics)
+    return metric_runs.run_tracked_metrics(
+        spark, s, store, s.tracked_metrics, *metric_runs.settings_of_metrics(s.coupon_metric_settings)
+    )
 
 
 def sheet_backfill(spark: SparkSession, source_dir: str) -> DataFrame:

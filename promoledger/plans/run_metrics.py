@@ -3,8 +3,8 @@
     python -m promoledger.plans.run_metrics --sources DIR --store PATH [--init-from DIR]
     python -m promoledger.plans.run_metrics --sources DIR --store PATH --backfill-from 2024-01-01 --weeks 26 --progress PATH
 
-``--sources`` is the folder of source tables (including the metric
-configuration table), ``--store`` the Parquet cell table to update.  With
+``--sources`` is the folder of source tables (including the metrics to run and
+their category rules and grouping keys), ``--store`` the Parquet cell table to update.  With
 ``--init-from`` a new store is first created from the ``report_cells``
 table of that folder.  The run prints one line per metric with its outcome.
 """
@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from promoledger.plans.metric_runs import backfill_point_spend, run_tracked_metrics
+from promoledger.plans.metric_runs import backfill_point_spend, run_tracked_metrics, settings_of_metrics
 from promoledger.session import path_exists
 from promoledger.sinks.report_cells import ReportStore
 from promoledger.sources.tables import Sources
@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         weeks = backfill_point_spend(spark, src, store, args.progress, args.backfill_from, args.weeks)
         print(f"backfilled weeks: {weeks}")
         return 0
-    outcomes = run_tracked_metrics(spark, src, store, src.tracked_metrics).collect()
+    settings = settings_of_metrics(src.coupon_metric_settings)
+    outcomes = run_tracked_metrics(spark, src, store, src.tracked_metrics, *settings).collect()
     for row in outcomes:
         print(f"{row['run_order']:>3} {row['metric_name']}: {row['outcome']}")
     return 0 if all(r["outcome"] == "ok" for r in outcomes) else 1
