@@ -16,7 +16,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promoledger.llm import bpe, embedding_dedup, lattice_lm, pseudonyms, repeated_text, simhash, source_mixing, threshold_topk, toxicity, url_filter
+from promoledger.llm import (
+    bpe,
+    embedding_dedup,
+    lattice_lm,
+    lexical_search,
+    pseudonyms,
+    repeated_text,
+    shared_windows,
+    simhash,
+    source_mixing,
+    threshold_topk,
+    toxicity,
+    url_filter,
+)
 
 VOCABULARY = "word_bpe_49k.json"
 URL_RULES = (
@@ -113,3 +126,14 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
     left = repeated_text.remove_repeats(read(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that share the most telling terms with each benchmark item."""
+    return lexical_search.top_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def documents_without_shared_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without word sequences that an earlier one has."""
+    left = shared_windows.remove_shared_windows(read(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
