@@ -2,15 +2,15 @@
 
 A window is a fixed number of consecutive words. Each window has a minimiser:
 of the shorter word sequences in it, the one with the smallest hash. Equal
-windows have equal minimisers, and neighbouring windows mostly share theirs, so
-they can travel together, packed into one string.
-
-1. Only minimisers that occur more than once can belong to a repeated window.
-2. Their strings are cut from the texts and dealt out by minimiser. There,
-   sorting brings equal windows together, which gives the first document that
-   has each of them.
-3. The windows of a minimiser with very many different strings, such as one in
-   a common line, are dealt out one by one instead, and sorted by Spark.
+windows have equal minimisers, and neighbouring windows mostly share theirs. So
+they travel together, packed into one string, to the bucket of their minimiser. There,
+sorting brings equal windows together, which gives the first document that has
+each of them.
+
+A bucket holds a range of minimisers. Its strings are compressed for the way,
+since neighbouring ones overlap. Minimisers that a very large number of documents
+share, such as one in a common line, are known from a sample. Their windows
+don't go to buckets, but are counted and looked up one by one by Spark.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -28,11 +30,13 @@ from promoledger.llm.bpe import portions
 
 WINDOW = 13
 #: Words in a minimiser. Longer ones are rarer by chance, but fewer windows share them.
-MINIMISER = 6
-#: Bytes of text looked at together.
-PORTION = 2_000_000
-#: A minimiser with more different strings has its windows dealt out one by one.
-STRINGS = 5000
+MINIMISER = 3
+#: Bytes of text packed together.
+PORTION = 5_000_000
+#: There is a bucket for so many documents, and 2^9 at least.
+BUCKET = 5000
+#: A minimiser with about so many strings is too much for a bucket; these are found in so many documents.
+CROWD, SAMPLE = 500_000, 20_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
@@ -62,95 +66,118 @@ def packed_strings(texts: list[bytes], window: int, minimiser: int) -> tuple[np.
     return short[at[first]].view(np.int64), owner, starts[first] - (ends - sizes)[owner], np.diff(np.append(first, len(starts)))
 
 
-def first_documents(rows: pd.DataFrame, window: int) -> pd.DataFrame:
-    """For strings (``words``) that meet by minimiser: runs of windows that another document has first.
+def first_documents(strings: list[bytes], first: np.ndarray, last: np.ndarray, window: int) -> pd.DataFrame:
+    """Runs of windows in different ``strings`` that some document has before another.
 
-    ``first`` and ``last`` are the smallest and largest id of the documents with that string.
+    ``first`` and ``last`` are the smallest and largest id of the documents with each string. A run
+    has its string's number, its place there, and the first document with its windows.
     """
-    found = [t.split() for t in rows["words"]]
+    found = [t.split(b" ") for t in strings]
     counts = np.array([len(w) - window + 1 for w in found])
     windows = [b" ".join(w[i : i + window]) for w in found for i in range(len(w) - window + 1)]
     owner = np.repeat(np.arange(len(found)), counts)
     place = np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    order = np.array(sorted(range(len(windows)), key=windows.__getitem__))
+    order = sorted(range(len(windows)), key=windows.__getitem__)
     new = np.array([True, *(windows[a] != windows[b] for a, b in zip(order, order[1:]))])
-    least = np.minimum.reduceat(rows["first"].to_numpy()[owner[order]], np.flatnonzero(new))
-    first = np.empty(len(windows), np.int64)
-    first[order] = least[np.cumsum(new) - 1]
-    repeated = np.flatnonzero(first < rows["last"].to_numpy()[owner])
-    owner, place, first = owner[repeated], place[repeated], first[repeated]
-    cut = np.flatnonzero((np.diff(owner) != 0) | (np.diff(place) != 1) | (np.diff(first) != 0)) + 1
-    runs = np.concatenate([[0], cut]).astype(np.int64) if len(repeated) else np.empty(0, np.int64)
-    return pd.DataFrame(
-        {
-            "minimiser": rows["minimiser"].to_numpy()[owner[runs]],
-            "whole": rows["whole"].to_numpy()[owner[runs]],
-            "place": place[runs].astype(np.int32),
-            "windows": np.diff(np.append(runs, len(repeated))).astype(np.int32),
-            "first": first[runs],
-        }
-    )
-
-
-def count_sorted(window: int):
-    """Applies :func:`first_documents` to rows sorted by minimiser; one that a batch may cut waits for the next."""
+    least = np.empty(len(windows), np.int64)
+    least[order] = np.minimum.reduceat(first[owner[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
+    kept = np.flatnonzero(least < last[owner])
+    owner, place, least = owner[kept], place[kept], least[kept]
+    runs = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1) | (np.diff(least, prepend=-1) != 0))
+    return pd.DataFrame({"string": owner[runs], "place": place[runs], "windows": np.diff(np.append(runs, len(kept))), "first": least[runs]})
+
+
+def pack(window: int, minimiser: int, bits: int, crowded: np.ndarray):
+    """Packs a batch's strings: one row for each bucket and portion of text. ``crowded`` minimisers stay out."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=6)
+        for batch in batches:
+            ids, at = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
+            for texts in portions((t.as_py() for t in batch.column("text")), PORTION):
+                key, owner, start, count = packed_strings(texts, window, minimiser)
+                order = np.argsort(key.view(np.uint64))
+                order = order[~np.isin(key[order], crowded)]
+                key = key[order].view(np.uint64) >> np.uint64(32 - bits)
+                buckets, edges = np.unique(key >> np.uint64(32), return_index=True)
+                edges, words = [*edges.tolist(), len(order)], [t.split() for t in texts]
+                strings = [b" ".join(words[o][s : s + n + window - 1]) for o, s, n in zip(owner[order].tolist(), start[order].tolist(), count[order].tolist())]
+                # Within a bucket, 32 bits tell minimisers apart; should two fall together, they are just sorted together.
+                lists = {"minimiser": key.astype(np.uint32).view(np.int32), "doc_id": ids[at + owner[order]], "start": start[order].astype(np.int32)}
+                columns = {name: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values)) for name, values in lists.items()}
+                columns["strings"] = pa.array([press.compress(b"\n".join(strings[a:b])) for a, b in zip(edges, edges[1:])], pa.binary())
+                yield pa.record_batch({"bucket": pa.array(buckets.astype(np.int64))} | columns)
+                at += len(texts)
+
+    return packed
+
+
+def sort_bucket(rows: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Runs of windows (``doc_id``, ``start``, ``windows``) that an earlier document has, for all strings of a bucket."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    key = np.concatenate(rows["minimiser"].to_list())
+    _, which, times = np.unique(key, return_inverse=True, return_counts=True)
+    shared = times[which] > 1  # the windows of the others occur once
+    strings = (s for packed in rows["strings"] for s in unpack(packed).split(b"\n"))
+    number: dict[bytes, int] = {}
+    string = np.array([number.setdefault(s, len(number)) for s, keep in zip(strings, shared.tolist()) if keep], np.int64)
+    found = pd.DataFrame({"string": string, "doc_id": np.concatenate(rows["doc_id"].to_list())[shared], "start": np.concatenate(rows["start"].to_list())[shared]})
+    if found.empty:
+        return found.assign(windows=0)[["doc_id", "start", "windows"]]
+    ends = found.groupby("string")["doc_id"].agg(["min", "max"])
+    found = found.merge(first_documents([*number], ends["min"].to_numpy(), ends["max"].to_numpy(), window), on="string")
+    found = found[found["first"] < found["doc_id"]]
+    return found.assign(start=found["start"] + found["place"])[["doc_id", "start", "windows"]]
+
+
+def crowded_minimisers(docs: DataFrame, count: int, window: int, minimiser: int, crowd: int) -> np.ndarray:
+    """Minimisers with about ``crowd`` strings or more among ``count`` documents, judged by a sample."""
+    if count <= crowd:
+        return np.empty(0, np.int64)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            open_ = rows["minimiser"] == rows["minimiser"].iloc[-1]
-            held = rows[open_]
-            if not open_.all():
-                yield first_documents(rows[~open_], window)
-        if held is not None:
-            yield first_documents(held, window)
-
-    return count
+            for texts in portions(rows["text"], PORTION):
+                yield pd.DataFrame({"minimiser": packed_strings(texts, window, minimiser)[0]})
 
+    share = min(1.0, SAMPLE / count)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    often = sample.select("text").mapInPandas(find, "minimiser long").groupBy("minimiser").count().where(F.col("count") >= max(2, crowd * share))
+    # So many strings, of a bounded sample, leave room for few such minimisers.
+    return often.select("minimiser").toPandas()["minimiser"].to_numpy(np.int64)
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, minimiser: int = MINIMISER, strings: int = STRINGS) -> DataFrame:
-    """``doc_id``, ``start`` and ``windows`` of runs of windows that a document with a smaller id has too.
 
-    ``docs`` has ``doc_id``, not null, and binary ``text``.
-    """
+def crowded_windows(docs: DataFrame, crowded: np.ndarray, window: int, minimiser: int) -> DataFrame:
+    """As :func:`sort_bucket`, for the windows of ``crowded`` minimisers."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            ids, first = rows["doc_id"].to_numpy(), 0
+            ids, at = rows["doc_id"].to_numpy(), 0
             for texts in portions(rows["text"], PORTION):
                 key, owner, start, count = packed_strings(texts, window, minimiser)
-                yield pd.DataFrame({"minimiser": key, "doc_id": ids[first + owner], "start": start.astype(np.int32), "windows": count.astype(np.int32)})
-                first += len(texts)
+                words, out = [t.split() for t in texts], []
+                for i in np.flatnonzero(np.isin(key, crowded)).tolist():
+                    out += [(b" ".join(words[owner[i]][s : s + window]), ids[at + owner[i]], s) for s in range(start[i], start[i] + count[i])]
+                yield pd.DataFrame(out, columns=["words", "doc_id", "start"])
+                at += len(texts)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            out = []
-            for doc, text, runs in zip(rows["doc_id"], rows["text"], rows["runs"]):
-                words = text.split()
-                out += [(r["minimiser"], doc, r["start"], b" ".join(words[r["start"] : r["start"] + r["windows"] + window - 1])) for r in runs]
-            yield pd.DataFrame(out, columns=["minimiser", "doc_id", "start", "words"])
-
-    marks = docs.mapInPandas(find, "minimiser long, doc_id long, start int, windows int")
-    often = marks.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser")
-    runs = marks.join(often, "minimiser").groupBy("doc_id").agg(F.collect_set(F.struct("minimiser", "start", "windows")).alias("runs"))
-    packed = docs.join(runs, "doc_id").mapInPandas(cut, "minimiser long, doc_id long, start int, words binary")
-    packed = packed.withColumn("whole", F.xxhash64("words"))
-
-    # Each different string goes to its minimiser's place once, however many documents have it.
-    texts = packed.groupBy("minimiser", "whole", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    many = texts.groupBy("minimiser").agg(F.count("*").alias("n")).where(F.col("n") > strings).select("minimiser")
-    few = texts.join(many, "minimiser", "left_anti").repartition("minimiser").sortWithinPartitions("minimiser")
-    found = few.mapInPandas(count_sorted(window), "minimiser long, whole long, place int, windows int, first long")
-
-    single = texts.join(many, "minimiser", "left_semi").withColumn("words", F.split(F.col("words").cast("string"), " "))
-    each = F.transform(F.sequence(F.lit(1), F.size("words") - window + 1), lambda i: F.array_join(F.slice("words", i, window), " "))
-    single = single.select("minimiser", "whole", "first", F.posexplode(each).alias("place", "window"))
-    firsts = single.groupBy("window").agg(F.min("first").alias("first"))
-    single = single.drop("first").join(firsts, "window").select("minimiser", "whole", "place", F.lit(1).alias("windows"), "first")
-
-    known = packed.select("minimiser", "whole", "doc_id", "start").join(found.unionByName(single), ["minimiser", "whole"])
-    return known.where("first < doc_id").select("doc_id", (F.col("start") + F.col("place")).alias("start"), "windows")
+    single = docs.mapInPandas(find, "words binary, doc_id long, start long")
+    firsts = single.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return single.join(firsts, "words").where("first < doc_id").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW, minimiser: int = MINIMISER, crowd: int = CROWD) -> DataFrame:
+    """``doc_id``, ``start`` and ``windows`` of runs of windows that a document with a smaller id has too.
+
+    ``docs`` has ``doc_id``, not null, and binary ``text``.
+    """
+    count = docs.count()
+    crowded = crowded_minimisers(docs, count, window, minimiser, crowd)
+    packed = docs.mapInArrow(
+        pack(window, minimiser, max(9, (count // BUCKET).bit_length()), crowded), "bucket long, minimiser array<int>, doc_id array<long>, start array<int>, strings binary"
+    )
+    found = packed.groupBy("bucket").applyInPandas(lambda rows: sort_bucket(rows, window), "doc_id long, start long, windows long")
+    return found.unionByName(crowded_windows(docs, crowded, window, minimiser)) if len(crowded) else found
 
 
 def remove_shared_windows(docs: DataFrame, window: int = WINDOW, **settings) -> DataFrame:
@@ -183,6 +210,6 @@ def remove_shared_windows(docs: DataFrame, window: int = WINDOW, **settings) ->
             out.append((len(words), len(words) - int(stays.sum()), b" ".join(w for w, s in zip(words, stays.tolist()) if s)))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    nothing = F.lit(None).cast("array<struct<start:int,windows:int>>")
+    nothing = F.lit(None).cast("array<struct<start:long,windows:long>>")
     every = named.join(spans, "doc_id", "left").unionByName(texts.where("doc_id is null").withColumn("spans", nothing))
     return every.select("doc_id", keep("text", "spans.start", "spans.windows").alias("cut")).select("doc_id", "cut.*")

@@ -67,8 +67,8 @@ def without_earlier(docs, window):
         yield d, len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone)
 
 
-@pytest.mark.parametrize("strings", [5000, 2])
-def test_windows_of_earlier_documents_go(spark, strings):
+@pytest.mark.parametrize("crowd", [shared_windows.CROWD, 30])
+def test_windows_of_earlier_documents_go(spark, crowd):
     rng = random.Random(7)
     words = lambda n: [rng.choice("abcdefghij") * rng.randint(1, 3) for _ in range(n)]
     line, passages = words(15), [words(rng.randint(10, 40)) for _ in range(6)]
@@ -77,7 +77,7 @@ def test_windows_of_earlier_documents_go(spark, strings):
         parts = [words(rng.randint(0, 20)), rng.choice(passages), line, words(rng.randint(0, 20)), rng.choice(passages)]
         docs.append((100 + i, " ".join(w for p in parts for w in p)))
     docs += [(500 + i, docs[-1][1]) for i in range(30)]
-    found = shared_windows.remove_shared_windows(documents(spark, docs), strings=strings).collect()
+    found = shared_windows.remove_shared_windows(documents(spark, docs), crowd=crowd).collect()
     assert sorted(map(tuple, found)) == sorted(without_earlier(docs, 13))
 
 
