@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Texts are split into words in portions of about this many characters, to bound a task's memory.
-PORTION = 2_000_000
+PORTION = 250_000
 #: Encodings of so many different words are kept from one portion to the next.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 #: Longer words are merged with a queue of places instead of a scan for each merge.
 LONG_WORD = 100
 NO_RULE = 1 << 60
@@ -175,6 +175,11 @@ class WordEncoder:
         return out
 
 
+def without_pieces(config: dict) -> Tokenizer:
+    """The vocabulary's normalizer and decoder; its pieces would only take memory."""
+    return Tokenizer.from_str(json.dumps(config | {"added_tokens": [], "post_processor": None, "model": config["model"] | {"vocab": {}, "merges": []}}))
+
+
 class TextEncoder:
     """Splits texts into words as the vocabulary file says, and encodes them."""
 
@@ -186,7 +191,7 @@ class TextEncoder:
         self.words = WordEncoder(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
         pattern = splitter["pattern"]["Regex"]
         self.find = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
-        self.normal = Tokenizer.from_str(spec).normalizer
+        self.normal = without_pieces(config).normalizer
         # Where ASCII letters are only lower-cased, Python does the same faster.
         self.lowers = self.normal and all(self.normal.normalize_str(chr(c)) == chr(c).lower() for c in range(33, 127))
         self.added = {t["content"]: t["id"] for t in config["added_tokens"]}
@@ -269,11 +274,29 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_c
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = text_encoder(spec.value)
         for texts in batches:
-            yield pd.Series([ids for part in portions(texts) for ids in encoder.encode(part)], dtype=object)
+            for part in portions(texts):
+                yield pd.Series(encoder.encode(part), dtype=object)
 
     return docs.withColumn(ids_col, encode(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
 
 
+def round_trip(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """Add ``ids``, as :func:`encode_texts` does, and ``decoded``, as :func:`decode_ids`, in one pass over the texts."""
+    spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, (tokens, join) = text_encoder(spec.value), token_texts(spec.value)
+        for texts in batches:
+            for part in portions(texts):
+                ids = encoder.encode(part)
+                yield pd.DataFrame({"ids": ids, "decoded": [join(tokens[x].tolist()) for x in ids]})
+
+    rest = [c for c in docs.columns if c not in ("ids", "decoded")]
+    coded = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("doc"), both(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("coded"))
+    return coded.select("doc.*", "coded.*")
+
+
 def decode_ids(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add ``text_col``, the tokens that ``ids_col`` names, as the vocabulary's own decoder joins them.
 
@@ -295,9 +318,10 @@ def decode_ids(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col:
 @lru_cache(maxsize=2)
 def token_texts(spec: str):
     """The token of each id, and the function that joins tokens into a text."""
-    vocabulary = Tokenizer.from_str(spec)
-    known = vocabulary.get_vocab(with_added_tokens=True)
+    config = json.loads(spec)
+    known = config["model"]["vocab"] | {t["content"]: t["id"] for t in config["added_tokens"]}
     tokens = np.full(max(known.values()) + 1, "", object)
     for token, i in known.items():
         tokens[i] = token
-    return tokens, vocabulary.decoder.decode if vocabulary.decoder else " ".join
+    decoder = without_pieces(config).decoder
+    return tokens, decoder.decode if decoder else " ".join

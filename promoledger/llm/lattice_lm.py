@@ -15,8 +15,12 @@ probabilities start from that order and are then fitted to the corpus.
 from __future__ import annotations
 
 import json
+import math
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,6 +36,8 @@ FREQUENT_SHARE = 1 / 20_000
 FIT_ROUNDS = 2
 #: Texts tokenised together, in bytes, and lattice cells computed together.
 PORTION, CELLS = 30_000_000, 3_000_000
+#: Longer words are walked one by one, without a table of their pieces.
+LONG_WORD = 500
 
 
 def text_words(text: bytes) -> list[bytes]:
@@ -55,6 +61,11 @@ class Pieces:
         self.size = max(model["vocab"].values()) + 1
         self.longest = max(map(len, (*self.inner, *self.final)))
 
+    @cached_property
+    def beginnings(self) -> set[bytes]:
+        """All that a piece can begin with."""
+        return {piece[:n] for pieces in (self.inner, self.final) for piece in pieces for n in range(1, len(piece) + 1)}
+
     def first_scores(self) -> np.ndarray:
         """Log-probabilities that fall with the place in the vocabulary."""
         share = np.zeros(self.size)
@@ -101,12 +112,66 @@ class Lattices:
         return total[:-1]
 
 
-def lattices(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, Lattices]]:
+class LongWord:
+    """The segmentations of one long word. Its edges are looked up in each walk, not kept."""
+
+    def __init__(self, word: bytes, pieces: Pieces):
+        self.word, self.pieces = word, pieces
+
+    def edges(self, start: int) -> Iterator[tuple[int, int]]:
+        """End and number of each piece that begins at ``start``."""
+        word, n = self.word, len(self.word)
+        inner, final, begins = self.pieces.inner, self.pieces.final, self.pieces.beginnings
+        for end in range(start + 1, n + 1):
+            part = word[start:end]
+            if part not in begins:
+                return
+            piece = (final if end == n else inner).get(part)
+            if piece is not None:
+                yield end, piece
+
+    def _forward(self, scores: array) -> array:
+        out = array("d", [-math.inf]) * (len(self.word) + 1)
+        out[0] = 0.0
+        for start in range(len(self.word)):
+            so_far = out[start]
+            if so_far > -math.inf:
+                for end, piece in self.edges(start):
+                    out[end] = log_sum(out[end], so_far + scores[piece])
+        return out
+
+    def forward(self, scores: np.ndarray) -> list[np.ndarray]:
+        """As for :class:`Lattices`, the last item only."""
+        return [np.array([self._forward(array("d", scores))[-1]])]
+
+    def expected(self, scores: np.ndarray) -> np.ndarray:
+        listed = array("d", scores)
+        forward = self._forward(listed)
+        backward = array("d", [-math.inf]) * len(forward)
+        backward[-1] = 0.0
+        total = array("d", bytes(8 * (len(listed) - 1)))
+        for start in range(len(self.word) - 1, -1, -1):
+            for end, piece in self.edges(start):
+                through = listed[piece] + backward[end]
+                if through > -math.inf:
+                    total[piece] += math.exp(forward[start] + through - forward[-1])
+                    backward[start] = log_sum(backward[start], through)
+        return np.array(total)
+
+
+def log_sum(a: float, b: float) -> float:
+    """log(exp(a) + exp(b)), for numbers of which one is finite."""
+    return a + math.log1p(math.exp(b - a)) if a > b else b + math.log1p(math.exp(a - b))
+
+
+def lattices(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, Lattices | LongWord]]:
     """Lattices of words of equal length, with the words' places in ``words``."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
     for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-        if len(same):
+        if len(same) and lengths[same[0]] > LONG_WORD:
+            yield from ((same[i : i + 1], LongWord(words[same[i]], pieces)) for i in range(len(same)))
+        elif len(same):
             cells = max(1, int(lengths[same[0]]) * min(int(lengths[same[0]]), pieces.longest))
             step = max(1, CELLS // cells)
             for at in range(0, len(same), step):
@@ -178,6 +243,7 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str) -> DataFrame:
 
     Frequent words are scored where they are found. For the others, each
     distinct word is scored once, and joined to the documents that hold it.
+    Words may be of any length; memory grows with the longest by about 20 bytes for each of its own.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
@@ -210,44 +276,44 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str) -> DataFrame:
     scored = materialize(counts.mapInPandas(score, "word binary, count long, known long, base double, score double"))
     # By their share, there can't be more than 1 / FREQUENT_SHARE of them.
     often = scored.where(F.col("count") > max(1, tokens * FREQUENT_SHARE)).toPandas()
-    frequent = docs.sparkSession.sparkContext.broadcast({w: (k, b, s) for w, k, b, s in zip(often["word"], often["known"], often["base"], often["score"])})
+    measures = ("known", "base", "score")
+    frequent = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(often["word"])}, often[[*measures]].to_numpy(float)))
+    at_end = (int(ends > 0), end_base, end_score)
 
-    def score_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = frequent.value
-        for rows in batches:
-            out = []
-            for doc, text in zip(rows["doc_id"], rows["text"]):
-                found = text_words(text)
-                hits = [x for x in map(known.get, found) if x]
-                sums = np.array(hits).sum(axis=0) if hits else (0, 0.0, 0.0)
-                out.append((doc, 1, len(found) + 1, int(sums[0]) + (ends > 0), sums[1] + end_base, sums[2] + end_score))
-            yield pd.DataFrame(out, columns=["doc_id", "rows", "n_tokens", "known", "base", "score"]).astype({"doc_id": "Int64"})
-
-    def find_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each other word of some texts: the documents that hold it, and how often."""
-        known = frequent.value
+    def find_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, with what its end and frequent words add up to, and one for each other word with the texts that hold it."""
+        known, values = frequent.value
         for batch in batches:
             ids, first = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
             for texts in portions((t.as_py() for t in batch.column("text")), PORTION):
-                number: defaultdict = defaultdict()
+                number: defaultdict = defaultdict(None, known)
                 number.default_factory = number.__len__
-                found = [np.array([number[w] for w in text_words(t) if w not in known], np.int64) for t in texts]
-                owner = np.repeat(np.arange(len(texts)), [len(x) for x in found])
-                pairs, times = np.unique(np.concatenate(found) * len(texts) + owner, return_counts=True)
-                edges = np.searchsorted(pairs, np.arange(len(number) + 1) * len(texts)).astype(np.int32)
-                holders = pa.array(ids[first : first + len(texts)][pairs % len(texts)], pa.int64(), from_pandas=True)
+                found = [np.fromiter(map(number.__getitem__, text_words(t)), np.int64) for t in texts]
+                sizes, flat = np.array([len(x) for x in found]), np.concatenate(found)
+                owner, rare = np.repeat(np.arange(len(texts)), sizes), flat >= len(known)
+                sums = {m: np.bincount(owner[~rare], values[flat[~rare], i], len(texts)) + at_end[i] for i, m in enumerate(measures)}
+                pairs, times = np.unique((flat[rare] - len(known)) * len(texts) + owner[rare], return_counts=True)
+                edges = np.searchsorted(pairs, np.arange(len(number) - len(known) + 1) * len(texts))
+                named = pa.array(ids[first : first + len(texts)], pa.int64(), from_pandas=True)
+                # No word holds a space, so a text's own row joins none. Different names spread these rows.
+                names = [b" %d %d" % (i, n) for i, n in enumerate(sizes.tolist(), first)]
+                others = len(number) - len(known)
+                columns = {
+                    "word": pa.array([*names, *islice(number, len(known), None)], pa.binary()),
+                    "docs": pa.ListArray.from_arrays(pa.array(np.append(np.arange(len(texts)), len(texts) + edges), pa.int32()), pa.concat_arrays([named, named.take(pa.array(pairs % len(texts)))])),
+                    "times": pa.ListArray.from_arrays(pa.array(np.append(np.arange(len(texts)), len(texts) + edges), pa.int32()), pa.array(np.append(np.ones(len(texts)), times).astype(np.int32))),
+                    "n_tokens": pa.concat_arrays([pa.array(sizes + 1, pa.int64()), pa.nulls(others, pa.int64())]),
+                }
+                columns |= {f"own_{m}": pa.concat_arrays([pa.array(sums[m], pa.float64()), pa.nulls(others, pa.float64())]) for m in measures}
+                yield pa.record_batch(columns)
                 first += len(texts)
-                yield pa.record_batch(
-                    {"word": pa.array(number, pa.binary()), "docs": pa.ListArray.from_arrays(edges, holders), "times": pa.ListArray.from_arrays(edges, pa.array(times, pa.int32()))}
-                )
-
-    one = docs.select("doc_id", "text")
-    main = one.mapInPandas(score_frequent, "doc_id long, rows long, n_tokens long, known long, base double, score double")
-    others = one.mapInArrow(find_others, "word binary, docs array<long>, times array<int>").join(scored.drop("count"), "word")
-    others = others.select("known", "base", "score", F.inline(F.arrays_zip("docs", "times"))).select(
-        F.col("docs").alias("doc_id"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("n_tokens"), *[(F.col(c) * F.col("times")).alias(c) for c in ("known", "base", "score")]
+
+    found = docs.select("doc_id", "text").mapInArrow(find_words, "word binary, docs array<long>, times array<int>, n_tokens long, own_known double, own_base double, own_score double")
+    found = found.join(scored.drop("count"), "word", "left")
+    each = found.select("n_tokens", *[F.coalesce(f"own_{m}", m).alias(m) for m in measures], F.inline(F.arrays_zip("docs", "times")))
+    sums = each.groupBy(F.col("docs").alias("doc_id")).agg(
+        F.count("n_tokens").alias("rows"), F.sum("n_tokens").alias("n_tokens"), *[F.sum(F.col(m) * F.col("times")).alias(m) for m in measures]
     )
-    sums = main.unionByName(others).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("rows", "n_tokens", "known", "base", "score")])
     mean = lambda c: F.col(c) / F.col("rows")
     return sums.select(
         "doc_id",

@@ -29,6 +29,8 @@ ANY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, SECURITY, DATE, PHONE, CARD.
 
 #: Dates move within blocks of so many days, about a century, from 1900 on.
 DATE_BLOCK = (75, 487)
+#: Three in five days are above 12, so the chance of needing more steps than this is below 10^-70.
+DATE_STEPS = 200
 
 
 def _noise(key: Column, kind: str, turn: Column, value: Column) -> Column:
@@ -150,16 +152,24 @@ def _security(value: Column, key: Column) -> Column:
 def _date(value: Column, key: Column) -> Column:
     """Another day of the same century block, written alike; null for days that the calendar lacks.
 
-    With slashes the day comes first, unless only the other order gives a date.
+    With slashes the day comes first, unless only the other order gives a
+    date. In that order, the new day must be above 12 too, or it could be read both ways; so
+    the permutation is repeated until it is. Such steps lead every day to another one.
     """
     blocks, days = DATE_BLOCK
+    start = F.lit("1900-01-01").cast("date")
     out = F.lit(None).cast("string")
     for shape, form in ((r"^\d+/\d+/\d{4}$", "MM/dd/yyyy"), (r"^\d+/\d+/\d{4}$", "dd/MM/yyyy"), (r"^\d+\.", "dd.MM.yyyy"), (r"^\d{4}/", "yyyy/MM/dd"), (r"^\d{4}-", "yyyy-MM-dd")):
         day = F.when(value.rlike(shape), F.try_to_timestamp(value, F.lit(form))).cast("date")
-        since = F.datediff(day, F.lit("1900-01-01").cast("date"))
+        since = F.datediff(day, start)
         inside = F.pmod(since, F.lit(blocks * days))
-        new = permute(F.floor(inside / days), F.pmod(inside, F.lit(days)), F.lit(blocks), F.lit(days), key, "date")
-        out = F.coalesce(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), (since - inside + new).cast("int")), form), out)
+        block = since - inside
+        moved = lambda i: permute(F.floor(i / days), F.pmod(i, F.lit(days)), F.lit(blocks), F.lit(days), key, "date")
+        new = moved(inside)
+        if form.startswith("MM"):
+            clear = lambda i: F.day(F.date_add(start, (block + i).cast("int"))) > 12
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), new, lambda i, _: F.when(clear(i), i).otherwise(moved(i)))
+        out = F.coalesce(F.date_format(F.date_add(start, (block + new).cast("int")), form), out)
     return out
 
 
@@ -191,9 +201,10 @@ def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text", count_col
     # Most texts have neither a digit nor an @, which is quickly seen.
     parts = F.when(text.rlike("[0-9@]") & text.rlike(ANY), F.struct(gaps.alias("gaps"), F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, secret).alias("new"))).alias("values")))
     rest = [c for c in docs.columns if c != count_col]
-    found = docs.select(*[F.col(f"`{c}`") for c in rest], parts.alias("_found"))
-    joined = F.array_join(F.transform("_found.gaps", lambda gap, i: F.concat(gap, F.coalesce(F.get("_found.values", i)["new"], F.lit("")))), "")
-    out = [F.coalesce(joined, text).alias(text_col) if c == text_col else F.col(f"`{c}`") for c in rest]
+    # Apart from each other, the caller's columns and the new one can't clash.
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("doc"), parts.alias("found"))
+    joined = F.array_join(F.transform("found.gaps", lambda gap, i: F.concat(gap, F.coalesce(F.get("found.values", i)["new"], F.lit("")))), "")
+    out = [F.coalesce(joined, F.col(f"doc.`{c}`")).alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in rest]
     if count_col:
-        out.append(F.coalesce(F.size(F.filter("_found.values", lambda v: v["old"] != v["new"])), F.lit(0)).alias(count_col))
+        out.append(F.coalesce(F.size(F.filter("found.values", lambda v: v["old"] != v["new"])), F.lit(0)).alias(count_col))
     return found.select(*out)

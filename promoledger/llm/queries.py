@@ -75,9 +75,7 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text they decode to."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, vocabulary_path()).drop("text")
-    decoded = bpe.decode_ids(encoded, vocabulary_path())
-    return decoded.select(
+    return bpe.round_trip(docs, vocabulary_path()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -15,13 +15,15 @@ somewhere else. Finding these strings takes three steps:
    suffixes by increasing length. It stops at ``length``: borders not found by
    then separate suffixes that share that many bytes or more.
 
-An anchor with very many different texts would be too much for one task. Its
-strings are counted one by one instead.
+An anchor with very many different texts would be too much for one task. These
+are dealt out again, by what stands before the anchor and, separately, by what
+follows it: texts that share a string agree on one of the two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -169,13 +171,50 @@ def runs(marks: np.ndarray, length: int) -> list[int]:
 
 def compare_texts(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """The repeated stretches of each of a task's texts."""
+    rows = rows.drop_duplicates(["anchor", "whole"])  # a text dealt out in two ways may meet itself
     texts = rows["text"].to_list()
     ends = np.cumsum([len(t) + 1 for t in texts])
-    marks = repeated_starts(np.frombuffer(b"\0".join(texts) + b"\0", np.uint8), length)
+    # No UTF-8 text holds the byte between them, so no string of two texts equals one of a text.
+    marks = repeated_starts(np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8), length)
     found = [runs(marks[e - len(t) - 1 : e - length], length) for t, e in zip(texts, ends)]
     return pd.DataFrame({"anchor": rows["anchor"], "whole": rows["whole"], "spans": found})
 
 
+def deal_out(texts: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """``texts`` with a column ``part``, such that texts that share a string of ``length`` bytes share a part.
+
+    The texts of a part have a stretch in common, at first the anchor. While a part has more
+    than ``most`` texts, each of them goes to two smaller parts, with half of what a string has
+    besides the stretch added to its left or its right. After some rounds
+    the stretch is a whole string. The second table has the places of these, which repeat for sure.
+    """
+
+    @F.pandas_udf("int")
+    def anchor_place(rows: pd.Series, anchors: pd.Series) -> pd.Series:
+        return pd.Series([int(np.argmax(_anchor_hashes(np.frombuffer(t, np.uint8)).view(np.int64) == a)) for t, a in zip(rows, anchors)], dtype="int32")
+
+    parts, few, stretch = texts.withColumn("part", F.col("anchor")), [], ANCHOR
+    while True:
+        many = materialize(parts.groupBy("part").count().where(F.col("count") > most).select("part"))
+        few.append(parts.join(many, "part", "left_anti").select("part", "anchor", "whole", "text") if not many.isEmpty() else parts.select("part", "anchor", "whole", "text"))
+        parts = parts.join(many, "part", "left_semi")
+        if many.isEmpty() or stretch == length:
+            break
+        if stretch == ANCHOR:
+            parts = parts.withColumn("left", anchor_place("text", "anchor"))
+        more = -(-(length - stretch) // 2)
+        piece = lambda begin: F.xxhash64("part", begin < F.col("left"), F.substring("text", begin + 1, F.lit(more)))
+        before, after = F.col("left") - more, F.col("left") + stretch
+        sides = F.array(
+            F.when(before >= 0, F.struct(piece(before).alias("part"), before.alias("left"))),
+            F.when(after + more <= F.length("text"), F.struct(piece(after).alias("part"), F.col("left"))),
+        )
+        parts = materialize(parts.select("anchor", "whole", "text", F.inline(F.filter(sides, lambda side: side.isNotNull()))))
+        stretch += more
+    whole = parts.withColumn("left", F.lit(0)) if stretch == ANCHOR else parts
+    return reduce(DataFrame.unionByName, few), whole.select("anchor", "whole", F.array("left", F.lit(length)).alias("spans"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` of stretches of repeated text in ``docs`` (``doc_id``, binary ``text``).
 
@@ -195,21 +234,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.max("copies").alias("copies"), F.max(F.expr("substring(text, cast(start + 1 as int), size)")).alias("text")
     )
     texts = materialize(texts)
-    many = materialize(texts.groupBy("anchor").count().where(F.col("count") > SHARD_TEXTS).select("anchor"))
     total = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, total // SHARD_BYTES)))
-    spans = texts.join(many, "anchor", "left_anti").groupBy(shard.alias("shard")).applyInPandas(lambda rows: compare_texts(rows, length), "anchor long, whole long, spans array<int>")
-
-    @F.pandas_udf("array<long>")
-    def strings(rows: pd.Series) -> pd.Series:
-        return pd.Series([np.array([xxh64_intdigest(t[i : i + length]) for i in range(len(t) - length + 1)], np.uint64).view(np.int64) for t in rows])
-
-    single = texts.join(many, "anchor", "left_semi").select("anchor", "whole", F.posexplode(strings("text")).alias("place", "string"))
-    twice = materialize(single.groupBy("string").count().where("count > 1").select("string"))
-    single = single.join(twice, "string").select("anchor", "whole", F.array(F.col("place"), F.lit(length)).alias("spans"))
+    shard = F.pmod(F.xxhash64("part"), F.lit(max(1, total // SHARD_BYTES)))
+    parts, same = deal_out(texts, length, SHARD_TEXTS)
+    spans = parts.groupBy(shard.alias("shard")).applyInPandas(lambda rows: compare_texts(rows, length), "anchor long, whole long, spans array<int>")
 
     copied = texts.where("copies > 1").select("anchor", "whole", F.array(F.lit(0), F.length("text")).alias("spans"))
-    spans = spans.unionByName(single).unionByName(copied).where(F.size("spans") > 0)
+    spans = spans.unionByName(same).unionByName(copied).where(F.size("spans") > 0)
     pairs = F.transform(F.sequence(F.lit(0), F.size("spans") - 2, F.lit(2)), lambda i: F.struct(F.get("spans", i).alias("from"), F.get("spans", i + 1).alias("bytes")))
     mixed = found.where("differ").join(spans, ["anchor", "whole"]).select("doc_id", "start", F.inline(pairs))
     return equal.unionByName(mixed.select("doc_id", (F.col("start") + F.col("from")).alias("start"), F.col("bytes").alias("size")))

@@ -29,10 +29,11 @@ from promoledger.llm.components import connected_components, merge_labels
 from promoledger.session import materialize
 
 HASH_SEED = 42
-#: The upper levels are fitted to so many fingerprints, those with the smallest hash values.
-TREE_SAMPLE = 20_000
-#: At most so many levels deal fingerprints out; tasks add more levels of their own.
-TOP_LEVELS = 10
+#: The upper levels are fitted to so many fingerprints for each leaf, those with the smallest hash values.
+LEAF_SAMPLE = 20
+#: At most so many levels deal fingerprints out, which bounds the sample to about a million; tasks add more levels of
+#: their own. Up to 2^28 fingerprints, a task's share doesn't grow.
+TOP_LEVELS = 16
 #: Branching ends at so many fingerprints.
 LEAF_SIZE = 4096
 
@@ -133,7 +134,7 @@ def fingerprint_groups(marks: DataFrame, max_bits: int = 3) -> DataFrame:
     distinct = materialize(marks.groupBy("bits").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null"))
     count = distinct.count()
     levels = min(TOP_LEVELS, max(0, int(np.ceil(np.log2(max(count, 1) / LEAF_SIZE)))))
-    sample = distinct.select("bits").orderBy(F.xxhash64("bits"), "bits").limit(TREE_SAMPLE).toPandas()["bits"] if levels else []
+    sample = distinct.select("bits").orderBy(F.xxhash64("bits"), "bits").limit(LEAF_SAMPLE << levels).toPandas()["bits"] if levels else []
     sample = np.array(sample, np.int64).view(np.uint64)
     radius = max_bits // 2
     trees = [grow(half(sample, which), radius, levels) for which in (0, 1)]

@@ -18,7 +18,7 @@ from promoledger.llm.vectors import block_number, blocks_of, matrix, usable, wit
 from promoledger.session import materialize
 
 #: Rows and queries that meet in a task.
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 1024
+BLOCK_ROWS, BLOCK_QUERIES = 16_384, 16_384
 
 
 class SortedLists:

@@ -17,7 +17,8 @@ import re
 import sys
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from itertools import batched, chain, compress
 
 import numpy as np
 import pandas as pd
@@ -54,6 +55,8 @@ RIDGE, COUNTERFACTUAL = 1e-4, 1.0
 STEPS = 400
 #: A task hands its feature counts on when it holds so many.
 HELD_COUNTS = 500_000
+#: Places at which words may begin that are looked at together.
+HELD_STARTS = 200_000
 #: The linear score of every text where nothing could be learned.
 UNTRAINED = -5.0
 THRESHOLD = 0.3
@@ -71,15 +74,36 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
-def features(found: set[bytes]) -> set[bytes]:
+def feature_sets(found: set[bytes]) -> Iterator[set[bytes]]:
     """The beginnings of the words in ``found``, and of what follows each character where words may be glued together.
 
     That is in words longer than any beginning, and in those with characters
-    of three bytes or more, as Chinese, Japanese and Thai have.
+    of three bytes or more, as Chinese, Japanese and Thai have. Few texts
+    have more than one set. The sets of a very long text may overlap.
     """
-    glued = [w for w in found if len(w) > BEGINNINGS[-1] or not w.isascii() and max(w) >= 0xE0]
-    rests = {w[i : i + BEGINNINGS[-1]] for w in glued for i in range(1, len(w) - BEGINNINGS[0] + 1) if w[i] & 0xC0 != 0x80}
-    return {w[:n] for n in BEGINNINGS for part in (found, rests) for w in part}
+    glued = (w for w in found if len(w) > BEGINNINGS[-1] or not w.isascii() and max(w) >= 0xE0)
+    rests = (w[i : i + BEGINNINGS[-1]] for w in glued for i in range(1, len(w) - BEGINNINGS[0] + 1) if w[i] & 0xC0 != 0x80)
+    for part in batched(chain(found, rests), HELD_STARTS):
+        yield {w[:n] for n in BEGINNINGS for w in part}
+
+
+def distinct_features(found: set[bytes]) -> Iterator[set[bytes]]:
+    """As :func:`feature_sets`, but without overlaps. What came before is known by its hash, which takes little memory."""
+    seen = np.empty(0, np.int64)
+    for features in feature_sets(found):
+        if len(features) < HELD_STARTS // 2 and not len(seen):
+            yield features
+            continue
+        listed = [*features]
+        hashes = np.fromiter(map(hash, listed), np.int64, len(listed))
+        fresh = ~np.isin(hashes, seen)
+        seen = np.concatenate([seen, hashes[fresh]])
+        yield {*compress(listed, fresh)}
+
+
+def known_features(found: set[bytes], known: Set[bytes]) -> list[bytes]:
+    """Those features of a text that are in ``known``, in a fixed order."""
+    return sorted(set().union(*(features & known for features in feature_sets(found))))
 
 
 def exchanges(rows: tuple[str, ...] = IDENTITY_TERMS) -> dict[bytes, bytes]:
@@ -100,9 +124,8 @@ class Model:
         self.weights, self.bias = weights, bias
 
     def score(self, text: bytes) -> float:
-        found = features(set(words(text))) & self.weights.keys()
         # A fixed order of summands makes reruns agree to the last bit.
-        total = self.bias + sum(self.weights[f] for f in sorted(found))
+        total = self.bias + sum(self.weights[f] for f in known_features(set(words(text)), self.weights.keys()))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
@@ -161,10 +184,11 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
         for rows in batches:
             seen = {0: Counter(), 1: Counter()}
             for text, toxic in zip(rows["text"], rows["toxic"]):
-                seen[int(toxic > 0)].update(features(set(words(text))))
-                if len(seen[0]) + len(seen[1]) > HELD_COUNTS:
-                    yield listed(seen)
-                    seen = {0: Counter(), 1: Counter()}
+                for features in distinct_features(set(words(text))):
+                    seen[int(toxic > 0)].update(features)
+                    if len(seen[0]) + len(seen[1]) > HELD_COUNTS:
+                        yield listed(seen)
+                        seen = {0: Counter(), 1: Counter()}
             yield listed(seen)
 
     totals = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum((F.col("toxic") > 0).cast("int")), F.lit(0)).alias("toxic")).first()
@@ -179,7 +203,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = number.keys()
-        numbers = lambda found: sorted(number[f] for f in features(found) & known)
+        numbers = lambda found: sorted(number[f] for f in known_features(found, known))
         for rows in batches:
             sets = [set(words(t)) for t in rows["text"]]
             others = [counterfactual(s, swap) for s in sets]

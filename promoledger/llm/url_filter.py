@@ -116,7 +116,7 @@ def judge_urls(
 
     url = F.col(f"`{url_col}`")
     judged = look_up(url_host(url), url_path(url))
-    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return pages.select(
-        *kept, url_host(url).alias("host"), url_path(url).alias("path"), judged.alias("_judged")
-    ).select(*kept, "host", "path", "_judged.rule", "_judged.verdict")
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    # Apart from each other, the caller's columns and the new ones can't clash.
+    found = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"), url_host(url).alias("host"), url_path(url).alias("path"), judged.alias("judged"))
+    return found.select(*[F.col(f"page.`{c}`") for c in kept], "host", "path", "judged.rule", "judged.verdict")

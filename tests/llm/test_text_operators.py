@@ -117,6 +117,34 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert numbers.select(pseudonyms.permute_digits(F.col("n"), F.lit("k"), "any")).distinct().count() == 1000
 
 
+def test_every_date_keeps_a_pseudonym_of_its_own(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1950-01-01', DATE'2049-12-31')) AS day")
+    slashes = days.select(F.explode(F.array(F.date_format("day", "dd/MM/yyyy"), F.date_format("day", "MM/dd/yyyy"))).alias("text")).distinct()
+    out = pseudonyms.with_pseudonyms(slashes.repartition(8), "k", count_col="_found")
+    found = out.agg(F.count("*").alias("all"), F.count_distinct("text").alias("different"), F.sum("_found").alias("changed")).first()
+    assert found["all"] == found["different"] and found["changed"] > 0.99 * found["all"]
+
+
+def test_texts_of_one_long_word(spark):
+    # Made up for the test: megabytes without a space, in one case glued words with an insult.
+    rng = np.random.default_rng(8)
+    long = "".join(rng.choice([*"abcdefgh"], 4_000_000))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "doc_id long, toxic int")
+    docs = documents(spark, [("friend " if i % 4 else "idiot ") + f"word{i % 7}" for i in range(40)] + [long, long + "idiot" + long])
+    model = toxicity.train(docs, labels)
+    assert model.score(long.encode()) + 0.05 < model.score((long + "idiot" + long).encode())
+    sets = [*toxicity.distinct_features({long.encode()})]
+    assert len(sets) > 10 and sum(map(len, sets)) == len(set().union(*sets))
+    with open(VOCABULARY, encoding="utf-8") as f:
+        pieces = lattice_lm.Pieces(f.read())
+    scores = lattice_lm._with_none(pieces.first_scores())
+    word = long[:700].encode()
+    slow, fast = lattice_lm.LongWord(word, pieces), lattice_lm.Lattices([word], pieces)
+    assert slow.forward(scores)[-1][0] == pytest.approx(fast.forward(scores)[-1][0])
+    np.testing.assert_allclose(slow.expected(scores), fast.expected(scores), atol=1e-9)
+    assert lattice_lm.LongWord(long.encode(), pieces).forward(scores)[-1][0] < -1e6
+
+
 def test_toxicity_on_held_out_labels_and_group_names(spark):
     # Insults and group names are made up into sentences for the test.
     rng = np.random.default_rng(3)
@@ -179,6 +207,8 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
     passage = word(400)
     texts = [word(300) + passage + word(100), word(50) + passage[50:350], passage[:150], passage, "x" * 900, None, "", word(5000), word(700)]
     texts.append(texts[-1])
+    # The halves of a string, at the end and the beginning of some texts, and the whole with a zero byte between them.
+    texts += [word(200) + passage[:120] for _ in range(8)] + [passage[120:250] + word(200) for _ in range(8)] + [passage[:120] + "\0" + passage[120:250]]
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + 200] for t in raw for i in range(len(t) - 199))
     for limit in (4000, 1):  # with transforms only, and with all anchors taken as too frequent for them
