@@ -1,16 +1,21 @@
 """Turns a folder of documents into token ids for language-model training.
 
-Each stage reads what the one before has written, so a failed run can go on
-from the last complete stage's table.
+Each stage reads what the one before has written. A run that broke off can go
+on after its last complete stage: pass the folder it logged to :func:`run`.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoledger.llm import bpe, pseudonyms, queries, simhash, source_mixing, toxicity
-from promoledger.session import ensure_checkpoint_dir, new_work_dir
+from promoledger.session import ensure_checkpoint_dir, list_names, new_work_dir, path_exists
+
+log = logging.getLogger(__name__)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,16 +52,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder and return the last one's table.
 
-    The stages' tables are written below the cluster's shared folder.
+    The stages' tables are written below ``folder``, by default a new one in
+    the cluster's shared folder. Stages that an earlier run completed there
+    are not run again; the tables of a stage that broke off are left unread.
     """
     ensure_checkpoint_dir(spark)
-    folder = new_work_dir(spark, "corpus")
+    folder = folder or new_work_dir(spark, "corpus")
+    log.info("the stages' tables are in %s", folder)
     docs = queries.read(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        begun = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith(f"{number}-")]
+        complete = [path for path in begun if path_exists(spark, f"{path}/_SUCCESS")]
+        path = complete[0] if complete else f"{folder}/{number}-{uuid.uuid4().hex}"
+        if not complete:
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
