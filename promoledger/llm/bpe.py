@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Texts are split into words in portions of about this many characters, to bound a task's memory.
-PORTION = 250_000
+PORTION = 1_000_000
 #: Encodings of so many different words are kept from one portion to the next.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 400_000
 #: Longer words are merged with a queue of places instead of a scan for each merge.
 LONG_WORD = 100
 NO_RULE = 1 << 60
@@ -70,6 +70,11 @@ class WordEncoder:
             whole[t] &= whole[self.left[t]] and whole[self.right[t]]
         self.guesses = {piece: i for piece, i in vocab.items() if whole[i]}
         self.longest = max(map(len, self.guesses), default=0)
+        # How long a piece that begins with three letters and doesn't end a word can be.
+        self.reach: dict[str, int] = {}
+        for piece in self.guesses:
+            if not (suffix and piece.endswith(suffix)):
+                self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 0))
 
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """Whether no merge joins piece ``a`` to the piece ``b`` after it, for arrays of such pairs.
@@ -102,13 +107,13 @@ class WordEncoder:
 
     def guess(self, word: str) -> list[int] | None:
         """The longest pieces from the left; None where no piece fits."""
-        out, at, end, known = [], 0, len(word), self.guesses
+        out, at, end, known, reach = [], 0, len(word), self.guesses, self.reach
         while at < end:
             piece = known.get(word[at:] + self.suffix) if end - at <= self.longest else None
             if piece is not None:
                 out.append(piece)
                 return out
-            for stop in range(min(end - bool(self.suffix), at + self.longest), at, -1):
+            for stop in range(min(end - bool(self.suffix), at + reach.get(word[at : at + 3], 2)), at, -1):
                 piece = known.get(word[at:stop])
                 if piece is not None:
                     out.append(piece)

@@ -19,7 +19,7 @@ import math
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import islice
 
 import numpy as np
@@ -61,6 +61,10 @@ class Pieces:
         self.size = max(model["vocab"].values()) + 1
         self.longest = max(map(len, (*self.inner, *self.final)))
 
+    @cached_property
+    def table(self) -> PieceTable:
+        return PieceTable(self)
+
     @cached_property
     def beginnings(self) -> set[bytes]:
         """All that a piece can begin with."""
@@ -79,16 +83,63 @@ def log_shares(weights: np.ndarray) -> np.ndarray:
         return np.log(weights / weights.sum())
 
 
+@lru_cache(maxsize=2)
+def pieces_of(spec: str) -> Pieces:
+    return Pieces(spec)
+
+
+class PieceTable:
+    """Looks many byte strings up at once. They are given by codes, which grow by a byte at a time.
+
+    The codes are 64-bit hashes, so two strings practically never share one.
+    """
+
+    BITS, FACTOR, SPREAD = 18, 0x100000001B3, 0x9E3779B97F4A7C15
+    #: Added as a last byte to pieces that end a word.
+    END = 300
+
+    def __init__(self, pieces: Pieces):
+        size = 1 << self.BITS
+        self.codes, self.numbers = np.zeros(size, np.uint64), np.full(size, -1, np.int32)
+        for known, end in ((pieces.inner, []), (pieces.final, [self.END])):
+            for piece, number in known.items():
+                code = 0
+                for byte in [*piece, *end]:
+                    code = (code * self.FACTOR + byte + 1) % (1 << 64)
+                slot = (code * self.SPREAD % (1 << 64)) >> (64 - self.BITS)
+                while self.numbers[slot] >= 0:
+                    slot = (slot + 1) % size
+                self.codes[slot], self.numbers[slot] = code, number
+
+    def longer(self, codes: np.ndarray, byte: np.ndarray | int) -> np.ndarray:
+        return codes * np.uint64(self.FACTOR) + (byte + np.uint64(1))
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The number of the piece with each code; -1 for none."""
+        slots = (codes * np.uint64(self.SPREAD)) >> np.uint64(64 - self.BITS)
+        found, other = self.numbers[slots], self.codes[slots] != codes
+        taken = np.flatnonzero(other & (found >= 0))
+        found[other] = -1
+        while len(taken):  # another piece has the slot; the next ones follow
+            slots[taken] = (slots[taken] + np.uint64(1)) % np.uint64(len(self.codes))
+            there, same = self.numbers[slots[taken]], self.codes[slots[taken]] == codes[taken]
+            found[taken[same]] = there[same]
+            taken = taken[~same & (there >= 0)]
+        return found
+
+
 class Lattices:
     """The segmentations of words of one length."""
 
     def __init__(self, words: list[bytes], pieces: Pieces):
         self.n, count = len(words[0]), len(words)
+        letters, table = np.frombuffer(b"".join(words), np.uint8).reshape(count, self.n).T.astype(np.uint64), pieces.table
         self.edges = {}  # by end and start: the piece's number for each word, -1 for none
-        for end in range(1, self.n + 1):
-            known = pieces.final.get if end == self.n else pieces.inner.get
-            for start in range(max(0, end - pieces.longest), end):
-                at = np.fromiter((known(w[start:end], -1) for w in words), np.int32, count)
+        for start in range(self.n):
+            codes = np.zeros(count, np.uint64)
+            for end in range(start + 1, min(self.n, start + pieces.longest) + 1):
+                codes = table.longer(codes, letters[end - 1])
+                at = table.find(table.longer(codes, np.uint64(table.END)) if end == self.n else codes)
                 if at.max() >= 0:
                     self.edges[end, start] = at
         self.count = count
@@ -208,12 +259,11 @@ def fit_pieces(words: DataFrame, spec, rounds: int) -> np.ndarray:
     segmentations of all words. Words count once, not by frequency: pieces
     are needed for words that training has not seen.
     """
-    pieces = Pieces(spec.value)
-    scores = pieces.first_scores()
+    scores = Pieces(spec.value).first_scores()
     for _ in range(rounds):
 
         def expect(batches: Iterator[pd.DataFrame], scores=scores) -> Iterator[pd.DataFrame]:
-            known, total = Pieces(spec.value), np.zeros(len(scores))
+            known, total = pieces_of(spec.value), np.zeros(len(scores))
             for rows in batches:
                 for _, lattice in lattices(rows["word"].to_list(), known):
                     total += lattice.expected(_with_none(scores))
@@ -262,7 +312,7 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str) -> DataFrame:
     scores = fit_pieces(counts.where("count > 0").select("word"), spec, FIT_ROUNDS)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(spec.value)
+        pieces = pieces_of(spec.value)
         for rows in batches:
             by_pieces = np.full(len(rows), -np.inf)
             for places, lattice in lattices(rows["word"].to_list(), pieces):
