@@ -36,6 +36,8 @@ FREQUENT_SHARE = 1 / 20_000
 FIT_ROUNDS = 2
 #: Texts tokenised together, in bytes, and lattice cells computed together.
 PORTION, CELLS = 30_000_000, 3_000_000
+#: Words whose lattices are computed in one go.
+WORDS = 100_000
 #: Longer words are walked one by one, without a table of their pieces.
 LONG_WORD = 500
 
@@ -230,6 +232,18 @@ def lattices(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, L
                 yield part, Lattices([words[i] for i in part], pieces)
 
 
+def larger(batches: Iterator[pd.DataFrame], rows: int = WORDS) -> Iterator[pd.DataFrame]:
+    """The same rows in batches of ``rows`` or more, which spares array operations on a few words each."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _with_none(scores: np.ndarray) -> np.ndarray:
     return np.append(scores, -np.inf)
 
@@ -264,7 +278,7 @@ def fit_pieces(words: DataFrame, spec, rounds: int) -> np.ndarray:
 
         def expect(batches: Iterator[pd.DataFrame], scores=scores) -> Iterator[pd.DataFrame]:
             known, total = pieces_of(spec.value), np.zeros(len(scores))
-            for rows in batches:
+            for rows in larger(batches):
                 for _, lattice in lattices(rows["word"].to_list(), known):
                     total += lattice.expected(_with_none(scores))
             at = np.flatnonzero(total)
@@ -313,7 +327,7 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = pieces_of(spec.value)
-        for rows in batches:
+        for rows in larger(batches):
             by_pieces = np.full(len(rows), -np.inf)
             for places, lattice in lattices(rows["word"].to_list(), pieces):
                 by_pieces[places] = lattice.forward(_with_none(scores))[-1]
@@ -338,11 +352,14 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str) -> DataFrame:
             for texts in portions((t.as_py() for t in batch.column("text")), PORTION):
                 number: defaultdict = defaultdict(None, known)
                 number.default_factory = number.__len__
-                found = [np.fromiter(map(number.__getitem__, text_words(t)), np.int64) for t in texts]
-                sizes, flat = np.array([len(x) for x in found]), np.concatenate(found)
-                owner, rare = np.repeat(np.arange(len(texts)), sizes), flat >= len(known)
-                sums = {m: np.bincount(owner[~rare], values[flat[~rare], i], len(texts)) + at_end[i] for i, m in enumerate(measures)}
-                pairs, times = np.unique((flat[rare] - len(known)) * len(texts) + owner[rare], return_counts=True)
+                sizes, sums, rare = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(measures))), []
+                for i, text in enumerate(texts):
+                    found = np.fromiter(map(number.__getitem__, text_words(text)), np.int32)
+                    sizes[i], often = len(found), found < len(known)
+                    sums[i] = values[found[often]].sum(axis=0) + at_end
+                    rare.append(found[~often] - len(known))
+                owner = np.repeat(np.arange(len(texts)), [len(r) for r in rare])
+                pairs, times = np.unique(np.concatenate(rare) * np.int64(len(texts)) + owner, return_counts=True)
                 edges = np.searchsorted(pairs, np.arange(len(number) - len(known) + 1) * len(texts))
                 named = pa.array(ids[first : first + len(texts)], pa.int64(), from_pandas=True)
                 # No word holds a space, so a text's own row joins none. Different names spread these rows.
@@ -354,7 +371,7 @@ def score_texts(docs: DataFrame, trains: Column, vocabulary: str) -> DataFrame:
                     "times": pa.ListArray.from_arrays(pa.array(np.append(np.arange(len(texts)), len(texts) + edges), pa.int32()), pa.array(np.append(np.ones(len(texts)), times).astype(np.int32))),
                     "n_tokens": pa.concat_arrays([pa.array(sizes + 1, pa.int64()), pa.nulls(others, pa.int64())]),
                 }
-                columns |= {f"own_{m}": pa.concat_arrays([pa.array(sums[m], pa.float64()), pa.nulls(others, pa.float64())]) for m in measures}
+                columns |= {f"own_{m}": pa.concat_arrays([pa.array(sums[:, i]), pa.nulls(others, pa.float64())]) for i, m in enumerate(measures)}
                 yield pa.record_batch(columns)
                 first += len(texts)
 
