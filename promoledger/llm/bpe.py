@@ -13,11 +13,13 @@ read by the Spark driver and shipped to the tasks.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -170,7 +172,7 @@ class WordEncoder:
         spelled = [self.spell(w) for w in words]
         out = [self.guess(w) for w in spelled]
         lengths = np.array([len(x or ()) for x in out])
-        flat = np.array([i for x in out if x for i in x], np.int64)
+        flat = np.fromiter(chain.from_iterable(filter(None, out)), np.int64)
         owner = np.repeat(np.arange(len(out)), lengths)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         broken = {*owner[inside[~self.compatible(flat[inside], flat[inside + 1])]].tolist()}
@@ -228,9 +230,16 @@ class TextEncoder:
         split = [self.split(t) for t in texts]
         new = [*({w for words in split for w in words} - self.known.keys())]
         if new:
-            ids = self.words.encode(new)
+            # Python looks for cycles each time some hundred lists are made. There are none in these.
+            collects = gc.isenabled()
+            gc.disable()
+            try:
+                ids = self.words.encode(new)
+            finally:
+                if collects:
+                    gc.enable()
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.pool = np.concatenate([self.pool, np.array([i for x in ids for i in x], np.int32)])
+            self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
         out = []
         for words in split:
