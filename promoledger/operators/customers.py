@@ -17,7 +17,7 @@ from promoledger.functions.ratios import rounded_ratio
 from promoledger.operators.cohorts import ORDINARY_LEVEL, signup_cohort
 from promoledger.operators.coupons import USED, distinct_coupons
 from promoledger.operators.orders import first_valid_order, valid_order_rows
-from promoledger.operators.points import CAMPAIGN_STATUS, campaign_grants
+from promoledger.operators.points import CAMPAIGN_STATUS, campaign_grants, points_per_grant_and_day
 
 
 def _sum(column: str | Column) -> Column:
@@ -35,17 +35,8 @@ def distinct_valid_orders(purchases: DataFrame) -> DataFrame:
 def campaign_points_per_user(
     uses: DataFrame, grants: DataFrame, status: int = CAMPAIGN_STATUS, offset_hours: int = 9
 ) -> DataFrame:
-    """Points that owners of campaign grants spent from them: user_id, day, point_amount.
-
-    Uses are summed per grant and day before the grant join, so a grant with a
-    large share of all uses is no hot key.
-    """
-    per_grant = (
-        uses.select("use_id", "grant_id", "used_points", business_day("used_at", offset_hours).alias("day"))
-        .distinct()
-        .groupBy("grant_id", "day")
-        .agg(_sum("used_points").alias("points"))
-    )
+    """Points that owners of campaign grants spent from them: user_id, day, point_amount."""
+    per_grant = points_per_grant_and_day(uses, offset_hours)
     owners = campaign_grants(grants, None, status).where(F.col("user_id").isNotNull()).select("grant_id", "user_id")
     return per_grant.join(owners, "grant_id").groupBy("user_id", "day").agg(_sum("points").alias("point_amount"))
 

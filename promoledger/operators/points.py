@@ -15,11 +15,12 @@ per map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoledger.functions.business_time import BusinessWindow, business_day, in_window, shift_day
 from promoledger.functions.ratios import rounded_ratio
+from promoledger.session import materialize
 
 CAMPAIGN_STATUS = 11
 LOOKBACK_DAYS = 8
@@ -114,6 +115,48 @@ def uses_in_report_terms(uses: DataFrame, offset_hours: int = 9) -> DataFrame:
     )
 
 
+def points_per_grant_and_day(uses: DataFrame, offset_hours: int = 9) -> DataFrame:
+    """grant_id, day and the points spent.
+
+    Joins with grants take these sums, so a grant with a large share of all uses is no hot key.
+    """
+    day = business_day("used_at", offset_hours).alias("day")
+    return uses.select("use_id", "grant_id", "used_points", day).distinct().groupBy("grant_id", "day").agg(
+        F.coalesce(F.sum("used_points"), F.lit(0)).alias("points")
+    )
+
+
+def point_liability(grants: DataFrame, uses: DataFrame, offset_hours: int = 9) -> DataFrame:
+    """Per grant type and day: points granted, points used, and those still outstanding at the day's end.
+
+    Every type has every day from the first to the last with any grant or use
+    of a known grant. Uses may come before their grant, so the balance can be negative.
+    """
+    none = F.lit(0).cast("bigint")
+    granted = grants.select(
+        "status", business_day("granted_at", offset_hours).alias("day"), F.col("granted_points"), none.alias("used_points")
+    )
+    used = points_per_grant_and_day(uses, offset_hours).join(grants.select("grant_id", "status"), "grant_id").select(
+        "status", "day", none.alias("granted_points"), F.col("points").alias("used_points")
+    )
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        sums = [F.coalesce(F.sum(c), none).alias(c) for c in ("granted_points", "used_points")]
+        return rows.groupBy("status", "day").agg(*sums)
+
+    # One row per type and day: few enough to keep, and for windows over all of them.
+    changes = materialize(per_day(granted.unionByName(used)))
+    everything = Window.partitionBy(F.lit(0))
+    ends = changes.select("status", F.min("day").over(everything).alias("first"), F.max("day").over(everything).alias("last")).distinct()
+    calendar = ends.select(
+        "status", F.explode(F.sequence("first", "last")).alias("day"), none.alias("granted_points"), none.alias("used_points")
+    )
+    so_far = Window.partitionBy("status").orderBy("day")
+    return per_day(changes.unionByName(calendar)).withColumn(
+        "outstanding_points", F.sum(F.col("granted_points") - F.col("used_points")).over(so_far)
+    )
+
+
 def weekly_point_spend(
     uses: DataFrame,
     grants: DataFrame,

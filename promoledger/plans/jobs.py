@@ -20,13 +20,14 @@ from promoledger.functions.business_time import (
     window_bound_columns,
 )
 from promoledger.functions import ratios
-from promoledger.operators import cohorts, coupon_reports, coupons, customers, orders, points, reshape, summary
+from promoledger.operators import cohorts, coupon_lift, coupon_reports, coupons, customers, order_updates, orders, points, reorder, reshape, summary
 from promoledger.operators import classify
 from promoledger.operators.classify import COUPON_CATEGORY_RULES, PythonClassifier
 from promoledger.operators.reshape import align_calendar as with_calendar
-from promoledger.plans import metric_runs, sheet_audit, sheet_refresh
+from promoledger.plans import metric_runs, nightly_update, sheet_audit, sheet_refresh, source_audit
 from promoledger.session import new_work_dir
 from promoledger.sinks.report_cells import ReportStore, upsert_blocks, upsert_columns, upsert_rows
+from promoledger.sources.order_export import exported_orders
 from promoledger.sources.tables import Sources, snapshot_counts
 from promoledger.streaming import daily
 
@@ -41,6 +42,9 @@ GRANT_WINDOW = BusinessWindow.of("2024-02-19", "2024-03-03")
 LATE_USAGE_WINDOW = BusinessWindow.of("2024-03-08", "2024-03-21")
 SIGNUP_UPDATE_WINDOW = BusinessWindow.of("2024-06-25", "2024-07-04")
 HALF_YEAR = BusinessWindow.of("2024-01-01", "2024-06-30")
+# Coupons whose periods before and after lie within the half-year.
+LIFT_WINDOW = BusinessWindow.of("2024-01-15", "2024-06-16")
+SCORING_DAY = "2024-06-16"
 ISSUE_KINDS = ("ADMIN", "AUTO", "DOWNLOAD", "REISSUE")
 SIGNUP_HORIZON_DAYS = 7
 BACKFILL_WEEKS = 26
@@ -417,6 +421,17 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_lifetime_value(_src(spark, source_dir).purchases)
 
 
+def coupon_order_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per coupon, its holders' orders in the two weeks before and after they got it."""
+    s = _src(spark, source_dir)
+    return coupon_lift.coupon_order_lift(s.issued_coupons, s.purchases, LIFT_WINDOW)
+
+
+def reorder_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's chance of ordering again within two weeks."""
+    return reorder.reorder_propensity(_src(spark, source_dir).purchases, SCORING_DAY)
+
+
 # ---------------------------------------------------------------- points
 
 
@@ -432,6 +447,12 @@ def point_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return points.point_usage(s.point_uses, s.point_grants, GRANT_WINDOW)
 
 
+def point_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily balance of granted points still unspent, per grant type."""
+    s = _src(spark, source_dir)
+    return points.point_liability(s.point_grants, s.point_uses)
+
+
 def campaign_point_uses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Uses of campaign grants, one row per use."""
     s = _src(spark, source_dir)
@@ -476,6 +497,17 @@ def source_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_counts(spark, Sources(spark, source_dir, every_file=True).operational())
 
 
+def source_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows checked and failed per check of the source tables; the failing rows go to a table of their own."""
+    return source_audit.audit_sources(spark, _src(spark, source_dir), f"{new_work_dir(spark, 'source-audit')}/failures")
+
+
+def order_snapshot_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored orders with the database's exported changes merged in."""
+    s = _src(spark, source_dir)
+    return order_updates.merge_orders(s.purchases, exported_orders(s.order_export))
+
+
 def shift_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """UTC bounds, lookback day and text dates of every configured metric window."""
     m = _src(spark, source_dir).tracked_metrics
@@ -587,6 +619,15 @@ def tracked_metrics_run(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def nightly_funnel_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cell table after merging the export and correcting the signup funnel of the days it changes."""
+    s = _src(spark, source_dir)
+    store, work = _fresh_store(spark, s, "nightly-update")
+    return nightly_update.nightly_funnel_update(
+        spark, s.users, s.purchases, s.order_export, store, f"{work}/merged", HALF_YEAR
+    )
+
+
 def sheet_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill the campaign spend column week by week over the half-year."""
     s = _src(spark, source_dir)

@@ -54,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("used_at", _TS),
         ("recorded_at", _TS),
     ),
+    "order_export": _schema(("line_id", _L), ("line", _S)),
     "report_cells": _schema(
         ("sheet_name", _S),
         ("row_day", _D),

@@ -128,6 +128,10 @@ class Sources:
     def point_uses(self) -> DataFrame:
         return self.table("point_uses")
 
+    @cached_property
+    def order_export(self) -> DataFrame:
+        return self.table("order_export")
+
     @cached_property
     def report_cells(self) -> DataFrame:
         return self.table("report_cells")

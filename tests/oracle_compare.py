@@ -17,6 +17,7 @@ TABLES = (
     "coupon_issues",
     "point_grants",
     "point_uses",
+    "order_export",
     "report_cells",
     "tracked_metrics",
 )
