@@ -49,7 +49,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     for place, (name, kind) in enumerate(FIELDS):
         field = F.get("parts", F.lit(place))
         value = F.when(field != NULL_MARK, _value(field, kind))
-        readable = readable & ((field == NULL_MARK) | value.isNotNull())
+        if kind != "string":
+            readable = readable & ((field == NULL_MARK) | value.isNotNull())
         values.append(value.alias(name))
     return parts.select("line_id", "line", *values, F.coalesce(readable, F.lit(False)).alias("readable"))
 
