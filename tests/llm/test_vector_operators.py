@@ -1,11 +1,12 @@
 """Vector operators against all pairs, on small made-up vectors."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from promoledger.llm.components import connected_components
-from promoledger.llm.embedding_dedup import embedding_groups
+from promoledger.llm.embedding_dedup import embedding_groups, encode, possible_pairs
 from promoledger.llm import threshold_topk
 
 
@@ -38,6 +39,26 @@ def test_embedding_groups_equal_all_pairs(spark, vectors):
     assert embedding_groups(table(spark, vectors).limit(0)).count() == 0
 
 
+def test_codes_bound_the_cosine_from_both_sides():
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(40, 64))
+    near = np.repeat(base, 20, axis=0) + rng.normal(size=(800, 64)) * np.linspace(0.1, 0.4, 800)[:, None]
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    cosine = np.triu(unit @ unit.T, 1)
+    found = list(possible_pairs(encode(pd.Series(near.tolist())), 800, True, 0.95))
+    i, j, sure = (np.concatenate(part) for part in zip(*found))
+    assert cosine[i[sure], j[sure]].min() >= 0.95 and 0 < sure.sum() < len(sure)
+    assert {*zip(*np.nonzero(cosine >= 0.95))} <= {*zip(i, j)}
+    assert cosine[i, j].min() > 0.92  # only pairs close to the threshold stay open
+
+
+def test_an_id_with_two_vectors_links_both_once(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (2, [1.0, 0.01]), (3, [0.31, 0.95]), (None, [1.0, 0.0])]
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block_rows=1).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"]) for r in found)[0] == (0, 0, None)
+    assert {(r["vec_id"], r["component_id"]) for r in found if r["vec_id"]} == {(1, 1), (2, 1), (3, 1)}
+
+
 def test_top_products_equal_all_pairs(spark, vectors, monkeypatch):
     monkeypatch.setattr(threshold_topk, "BLOCK_ROWS", 60)
     monkeypatch.setattr(threshold_topk, "BLOCK_QUERIES", 4)
