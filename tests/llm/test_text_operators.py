@@ -101,6 +101,52 @@ def test_mix_reaches_targets_and_repeats_exactly(spark, odd_docs):
     assert source_mixing.mix_documents(odd_docs).columns == odd_docs.columns
 
 
+def plain_targets(sizes, weights, most):
+    """Shares by weight; whatever a full source can't hold is shared out again."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    full, left, target = set(), sum(sizes.values()), {}
+    while len(full) < len(names):
+        open_ = [s for s in names if s not in full]
+        target |= {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        over = [s for s in open_ if target[s] > most * sizes[s]]
+        if not over:
+            break
+        for s in over:
+            target[s] = most * sizes[s]
+            left -= target[s]
+        full.update(over)
+    return target
+
+
+def test_mix_equals_one_sorted_queue(spark):
+    words = [int(n) for n in np.random.default_rng(3).integers(0, 60, 900)]
+    rows = [(i, "w " * n, None if i % 10 == 0 else "abc"[min(2, i % 7)]) for i, n in enumerate(words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    source = {i: s for i, _, s in rows}
+    sizes = Counter()
+    for i, n in enumerate(words):
+        sizes[source[i]] += n
+    found = {r["doc_id"]: r for r in source_mixing.mix_sizes(docs, seed=11).collect()}
+    target = {source[i]: r["target"] for i, r in found.items()}
+    assert target == pytest.approx(plain_targets(sizes, source_mixing.WEIGHTS, 3))
+
+    place = {r[0]: r[1] for r in docs.select("doc_id", F.xxhash64(F.lit(11), "doc_id")).collect()}
+    queue, queued = [], Counter()
+    for turn in range(3):
+        for i in sorted(found, key=place.get):
+            if words[i]:
+                queued[source[i]] += words[i]
+                queue.append((queued[source[i]] / target[source[i]], source[i] is None, source[i] or "", place[i], i))
+    taken, left = Counter(), sum(words)
+    for *_, i in sorted(queue):
+        if words[i] > left:
+            break
+        left -= words[i]
+        taken[i] += words[i]
+    assert {i: r["taken"] for i, r in found.items()} == {i: taken[i] for i in found}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made up for the test: no real person's data.
     texts = [
@@ -193,6 +239,26 @@ def test_url_rules():
     assert verdict("x.net", "/") is verdict("", "") is verdict("x.com", "") is None
 
 
+def test_trie_finds_what_a_scan_of_all_rules_finds():
+    rng = np.random.default_rng(4)
+    host = lambda least: ".".join(rng.choice(["a", "b", "ab", "com"], rng.integers(least, 5)))
+    path = lambda: "".join(rng.choice(["/", "x", "xy", "/en"], rng.integers(0, 5)))
+    rules = {f"{host(0)}/{path()}": str(rng.choice(["allow", "block"])) for _ in range(150)}
+    trie = url_filter.rule_trie([(verdict, rule) for rule, verdict in rules.items()])
+    matched = 0
+    for _ in range(5000):
+        h, p = host(1), "/" + path()
+        fitting = []
+        for rule in rules:
+            of, _, start = rule.partition("/")
+            if (not of or f".{h}".endswith(f".{of}")) and p.startswith("/" + start):
+                fitting.append((len(of), len(start), rule))
+        best = max(fitting)[2] if fitting else None
+        assert url_filter.match(trie, h, p) == (best and (best, rules[best]))
+        matched += best is not None
+    assert 500 < matched
+
+
 def test_url_parts(spark):
     urls = [None, "", "no scheme", "HTTP://A.Com", "https://B.com?x=/y", "x://h/p/q#f?://z"]
     pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id long, url string, rule string")
