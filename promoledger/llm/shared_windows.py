@@ -8,9 +8,12 @@ sorting brings equal windows together, which gives the first document that has
 each of them.
 
 A bucket holds a range of minimisers. Its strings are compressed for the way,
-since neighbouring ones overlap. Minimisers that a very large number of documents
-share, such as one in a common line, are known from a sample. Their windows
-don't go to buckets, but are counted and looked up one by one by Spark.
+since neighbouring ones overlap. Buckets are about equally large, and their windows
+are spread out and sorted a part at a time, so a task's memory doesn't grow with the corpus.
+Minimisers that a large number of strings share, such as a common phrase, are known
+from a sample. Their windows go by a longer minimiser instead. Where that is common
+too, as in a line that many documents have, Spark counts the windows and looks them
+up one by one.
 """
 
 from __future__ import annotations
@@ -31,39 +34,58 @@ from promoledger.llm.bpe import portions
 WINDOW = 13
 #: Words in a minimiser. Longer ones are rarer by chance, but fewer windows share them.
 MINIMISER = 3
+#: Words in the minimiser of windows whose shorter one is too common.
+LONGER = 7
 #: Bytes of text packed together.
 PORTION = 5_000_000
-#: There is a bucket for so many documents, and 2^9 at least.
-BUCKET = 5000
-#: A minimiser with about so many strings is too much for a bucket; these are found in so many documents.
-CROWD, SAMPLE = 500_000, 20_000
+#: There is a bucket for so many bytes of text, and so many buckets at least.
+BUCKET, BUCKETS = 24_000_000, 256
+#: Different strings of a bucket whose windows are sorted together.
+PART = 100_000
+#: A minimiser with about so many strings is too common; these are found in so many documents.
+CROWD, SAMPLE = 50_000, 20_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
+_NONE = np.empty(0, np.int64)
 
 
-def packed_strings(texts: list[bytes], window: int, minimiser: int) -> tuple[np.ndarray, ...]:
-    """Minimiser, text, first window and number of windows of each run of windows that share a minimiser."""
-    words = [t.split() for t in texts]
-    sizes = np.array([len(w) for w in words], np.int64)
-    hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
-    ends = np.cumsum(sizes)
-    starts = np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(hashes)) >= window)
-    if not len(starts):
-        return (np.empty(0, np.int64),) * 4
-    short = hashes[: len(hashes) - minimiser + 1].copy()
-    for i in range(1, minimiser):
-        short = short * _MIX + hashes[i : len(hashes) - minimiser + 1 + i]
+def minimisers(hashes: np.ndarray, starts: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Minimiser, ``length`` words long, of the window at each of ``starts``, and its place. ``hashes`` are the words'."""
+    short = hashes[: len(hashes) - length + 1].copy()
+    for i in range(1, length):
+        short = short * _MIX + hashes[i : len(hashes) - length + 1 + i]
     short = (short ^ (short >> np.uint64(29))) * _MIX
     # The place in the lower half of the number makes the leftmost of equal hashes the smallest.
-    least, size, span = (short & _HIGH) | np.arange(len(short), dtype=np.uint64), 1, window - minimiser + 1
+    least, size, span = (short & _HIGH) | np.arange(len(short), dtype=np.uint64), 1, window - length + 1
     while 2 * size <= span:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     at = (np.minimum(least[starts], least[starts + span - size]) & _LOW).astype(np.int64)
+    # The smallest hashes lie close together; multiplied, they spread evenly over the buckets.
+    return (short[at] * _MIX).view(np.int64), at
+
+
+def packed_strings(texts: list[bytes], window: int, minimiser: int, crowded: np.ndarray = _NONE) -> tuple[np.ndarray, ...]:
+    """Minimiser, text, first window and number of windows of each run of windows that share a minimiser.
+
+    Windows with a ``crowded`` minimiser get a longer one.
+    """
+    words = [t.split() for t in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, int(sizes.sum()))
+    ends = np.cumsum(sizes)
+    starts = np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(hashes)) >= window)
+    if not len(starts):
+        return (_NONE,) * 4
+    key, at = minimisers(hashes, starts, window, minimiser)
+    common = np.flatnonzero(np.isin(key, crowded))
+    if len(common):
+        key[common], place = minimisers(hashes, starts[common], window, min(LONGER, window))
+        at[common] = place + len(hashes)  # apart from the places of shorter ones
     first = np.concatenate([[0], np.flatnonzero((np.diff(at) != 0) | (np.diff(starts) != 1)) + 1])
     owner = np.searchsorted(ends, starts[first], side="right")
-    return short[at[first]].view(np.int64), owner, starts[first] - (ends - sizes)[owner], np.diff(np.append(first, len(starts)))
+    return key[first], owner, starts[first] - (ends - sizes)[owner], np.diff(np.append(first, len(starts)))
 
 
 def first_documents(strings: list[bytes], first: np.ndarray, last: np.ndarray, window: int) -> pd.DataFrame:
@@ -87,26 +109,26 @@ def first_documents(strings: list[bytes], first: np.ndarray, last: np.ndarray, w
     return pd.DataFrame({"string": owner[runs], "place": place[runs], "windows": np.diff(np.append(runs, len(kept))), "first": least[runs]})
 
 
-def pack(window: int, minimiser: int, bits: int, crowded: np.ndarray):
-    """Packs a batch's strings: one row for each bucket and portion of text. ``crowded`` minimisers stay out."""
+def pack(window: int, minimiser: int, buckets: int, crowded: np.ndarray, lines: np.ndarray):
+    """Packs a batch's strings: one row for each bucket and portion of text. Those of ``lines`` stay out."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=6)
         for batch in batches:
             ids, at = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
             for texts in portions((t.as_py() for t in batch.column("text")), PORTION):
-                key, owner, start, count = packed_strings(texts, window, minimiser)
+                key, owner, start, count = packed_strings(texts, window, minimiser, crowded)
                 order = np.argsort(key.view(np.uint64))
-                order = order[~np.isin(key[order], crowded)]
-                key = key[order].view(np.uint64) >> np.uint64(32 - bits)
-                buckets, edges = np.unique(key >> np.uint64(32), return_index=True)
+                order = order[~np.isin(key[order], lines)]
+                key = key[order].view(np.uint64)
+                found, edges = np.unique((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
                 edges, words = [*edges.tolist(), len(order)], [t.split() for t in texts]
                 strings = [b" ".join(words[o][s : s + n + window - 1]) for o, s, n in zip(owner[order].tolist(), start[order].tolist(), count[order].tolist())]
                 # Within a bucket, 32 bits tell minimisers apart; should two fall together, they are just sorted together.
                 lists = {"minimiser": key.astype(np.uint32).view(np.int32), "doc_id": ids[at + owner[order]], "start": start[order].astype(np.int32)}
                 columns = {name: pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values)) for name, values in lists.items()}
                 columns["strings"] = pa.array([press.compress(b"\n".join(strings[a:b])) for a, b in zip(edges, edges[1:])], pa.binary())
-                yield pa.record_batch({"bucket": pa.array(buckets.astype(np.int64))} | columns)
+                yield pa.record_batch({"bucket": pa.array(found.astype(np.int64))} | columns)
                 at += len(texts)
 
     return packed
@@ -125,20 +147,31 @@ def sort_bucket(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     if found.empty:
         return found.assign(windows=0)[["doc_id", "start", "windows"]]
     ends = found.groupby("string")["doc_id"].agg(["min", "max"])
-    found = found.merge(first_documents([*number], ends["min"].to_numpy(), ends["max"].to_numpy(), window), on="string")
+    first, last, different = ends["min"].to_numpy(), ends["max"].to_numpy(), [*number]
+    # Equal windows have equal minimisers, so they stay in one part.
+    part = np.empty(len(different), np.int64)
+    part[string] = key[shared].view(np.uint32) % (len(different) // PART + 1)
+    runs = []
+    for members in (np.flatnonzero(part == p) for p in np.unique(part)):
+        some = first_documents([different[i] for i in members.tolist()], first[members], last[members], window)
+        runs.append(some.assign(string=members[some["string"]]))
+    found = found.merge(pd.concat(runs), on="string")
     found = found[found["first"] < found["doc_id"]]
     return found.assign(start=found["start"] + found["place"])[["doc_id", "start", "windows"]]
 
 
-def crowded_minimisers(docs: DataFrame, count: int, window: int, minimiser: int, crowd: int) -> np.ndarray:
-    """Minimisers with about ``crowd`` strings or more among ``count`` documents, judged by a sample."""
+def crowded_minimisers(docs: DataFrame, count: int, window: int, minimiser: int, crowd: int, crowded: np.ndarray = _NONE) -> np.ndarray:
+    """Minimisers with about ``crowd`` strings or more among ``count`` documents, judged by a sample.
+
+    With those found given as ``crowded``, the longer ones that are common too.
+    """
     if count <= crowd:
-        return np.empty(0, np.int64)
+        return _NONE
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for texts in portions(rows["text"], PORTION):
-                yield pd.DataFrame({"minimiser": packed_strings(texts, window, minimiser)[0]})
+                yield pd.DataFrame({"minimiser": packed_strings(texts, window, minimiser, crowded)[0]})
 
     share = min(1.0, SAMPLE / count)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -147,16 +180,16 @@ def crowded_minimisers(docs: DataFrame, count: int, window: int, minimiser: int,
     return often.select("minimiser").toPandas()["minimiser"].to_numpy(np.int64)
 
 
-def crowded_windows(docs: DataFrame, crowded: np.ndarray, window: int, minimiser: int) -> DataFrame:
-    """As :func:`sort_bucket`, for the windows of ``crowded`` minimisers."""
+def crowded_windows(docs: DataFrame, crowded: np.ndarray, lines: np.ndarray, window: int, minimiser: int) -> DataFrame:
+    """As :func:`sort_bucket`, for the windows whose longer minimiser is among ``lines``."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             ids, at = rows["doc_id"].to_numpy(), 0
             for texts in portions(rows["text"], PORTION):
-                key, owner, start, count = packed_strings(texts, window, minimiser)
+                key, owner, start, count = packed_strings(texts, window, minimiser, crowded)
                 words, out = [t.split() for t in texts], []
-                for i in np.flatnonzero(np.isin(key, crowded)).tolist():
+                for i in np.flatnonzero(np.isin(key, lines)).tolist():
                     out += [(b" ".join(words[owner[i]][s : s + window]), ids[at + owner[i]], s) for s in range(start[i], start[i] + count[i])]
                 yield pd.DataFrame(out, columns=["words", "doc_id", "start"])
                 at += len(texts)
@@ -171,13 +204,14 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW, minimiser: int = MIN
 
     ``docs`` has ``doc_id``, not null, and binary ``text``.
     """
-    count = docs.count()
+    count, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     crowded = crowded_minimisers(docs, count, window, minimiser, crowd)
+    lines = crowded_minimisers(docs, count, window, minimiser, crowd, crowded) if len(crowded) else crowded
     packed = docs.mapInArrow(
-        pack(window, minimiser, max(9, (count // BUCKET).bit_length()), crowded), "bucket long, minimiser array<int>, doc_id array<long>, start array<int>, strings binary"
+        pack(window, minimiser, max(BUCKETS, size // BUCKET), crowded, lines), "bucket long, minimiser array<int>, doc_id array<long>, start array<int>, strings binary"
     )
     found = packed.groupBy("bucket").applyInPandas(lambda rows: sort_bucket(rows, window), "doc_id long, start long, windows long")
-    return found.unionByName(crowded_windows(docs, crowded, window, minimiser)) if len(crowded) else found
+    return found.unionByName(crowded_windows(docs, crowded, lines, window, minimiser)) if len(lines) else found
 
 
 def remove_shared_windows(docs: DataFrame, window: int = WINDOW, **settings) -> DataFrame:

@@ -5,6 +5,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from promoledger.llm import lexical_search, shared_windows, word_runs
@@ -81,6 +84,29 @@ def test_windows_of_earlier_documents_go(spark, crowd):
     assert sorted(map(tuple, found)) == sorted(without_earlier(docs, 13))
 
 
+def test_window_buckets_are_even_and_sorted_in_parts(monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.randrange(3000)) for _ in range(400)).encode() for _ in range(100)]
+    key = shared_windows.packed_strings(texts, 13, 3)[0]
+    sizes = np.bincount((key.view(np.uint64) >> np.uint64(60)).astype(int), minlength=16)
+    assert sizes.max() < 1.3 * sizes.mean()
+    # Windows with a common minimiser are told apart by a longer one.
+    phrase = [b" ".join(b"%d" % (rng.randrange(3000) if i % 20 > 2 else i // 20 % 8) for i in range(400)) for _ in range(100)]
+    key = shared_windows.packed_strings(phrase, 13, 3)[0]
+    crowded = np.array([k for k, n in Counter(key.tolist()).items() if n > 50])
+    assert len(crowded) and max(Counter(shared_windows.packed_strings(phrase, 13, 3, crowded)[0].tolist()).values()) < 50
+
+    docs, sorted_at_once = [(i, t) for i, t in enumerate(texts + texts[:50])], []
+    first_documents = shared_windows.first_documents
+    monkeypatch.setattr(shared_windows, "PART", 500)
+    monkeypatch.setattr(shared_windows, "first_documents", lambda strings, *a: sorted_at_once.append(len(strings)) or first_documents(strings, *a))
+    packed = shared_windows.pack(13, 3, 1, crowded[:0], crowded[:0])
+    batch = pa.record_batch({"doc_id": [d for d, _ in docs], "text": [t for _, t in docs]})
+    runs = shared_windows.sort_bucket(pd.concat(b.to_pandas() for b in packed([batch])), 13)
+    assert runs.groupby("doc_id")["windows"].sum().to_dict() == {100 + i: 388 for i in range(50)}
+    assert max(sorted_at_once) < 1000
+
+
 def test_shared_windows_with_repeated_rows_and_null_ids(spark):
     text = " ".join(map(str, range(20)))
     found = shared_windows.remove_shared_windows(documents(spark, [(1, text), (1, text), (None, text), (2, text)])).collect()
