@@ -4,13 +4,14 @@
 # for the tests.
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle_compare import data_dir
 from promoledger.functions.business_time import BusinessWindow
-from promoledger.operators import cohorts
+from promoledger.operators import cohorts, coupon_lift
 from promoledger.operators.coupon_lift import coupon_order_lift
 from promoledger.operators.order_updates import merge_orders
 from promoledger.operators.reorder import reorder_propensity
@@ -141,6 +142,21 @@ def test_lift_periods_are_exact_to_the_microsecond(spark):
     assert rows == [(5, False, 1, 2, 3, 110, 11_000, 10_890.0), (5, True, 3, 4, 6, 220, 22_000, 7260.0)]
 
 
+def test_lift_tasks_stay_small_for_large_tables_and_accounts(spark, monkeypatch):
+    monkeypatch.setattr(coupon_lift, "TASK_ROWS", 20, raising=False)
+    day = lambda i: T(2024, 2, 1) + dt.timedelta(hours=i)
+    purchases = frame(spark, "purchases", [(i, 1, day(i), 0, 2, 10) for i in range(400)])
+    issued = frame(spark, "issued_coupons", [(i, i % 50, 1, 0, 0, "USED", day(200), None) for i in range(200)])
+    lift = coupon_order_lift(issued, purchases, BusinessWindow.of("2024-02-01", "2024-02-28"))
+    assert sorted(map(tuple, lift.collect())) == [(c, True, 4, 800, 800, 8000, 8000, 0.0) for c in range(50)]
+    plan = lift._jdf.queryExecution().optimizedPlan().toString()
+    tasks = re.findall(r"RepartitionByExpression \[(.*?)\], (\d+)", plan)
+    assert tasks and all(int(n) == 51 for _, n in tasks)
+    # What is counted over a whole account has a row an hour, not one for each coupon.
+    windows = [line for line in plan.splitlines() if re.search(r"Window .*\], \[user_id#\d+L?\], \[hour", line)]
+    assert windows and not any("coupon_id" in line or "before" in line for line in windows)
+
+
 def test_reorder_scores_rank_customers_and_ignore_later_orders(spark):
     purchases = Sources(spark, data_dir("sf0.1")).purchases
     score = lambda orders: {r["user_id"]: r["score"] for r in reorder_propensity(orders, jobs.SCORING_DAY).collect()}
